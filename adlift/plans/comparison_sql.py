@@ -20,7 +20,7 @@ SELECT ingest_timestamp, 'Content', date, debug, site, size, format,
        imps, clicks, ctr, rpm, cpm, revenue FROM content_report
 """
 
-PARSED_FACTS_SQL = f"""
+ALL_PARSED_FACTS_SQL = f"""
 SELECT *,
   regexp_replace(CASE WHEN regexp_matches(debug, '^([^\\n]*)/[^/]+$')
                       THEN regexp_extract(debug, '^([^\\n]*)/[^/]+$', 1) END,
@@ -29,9 +29,10 @@ SELECT *,
                       THEN regexp_extract(debug, '[^/]+$', 0) END,
                  '^{_WS}+|{_WS}+$', '', 'g') AS variant_label
 FROM ({TAGGED_FACTS_SQL}) f
-WHERE debug IS NOT NULL
 """
 
+PARSED_FACTS_SQL = f"SELECT * FROM ({ALL_PARSED_FACTS_SQL}) a WHERE debug IS NOT NULL"
+
 QUALIFIED_VARIANTS_SQL = f"""
 SELECT DISTINCT report_type, test_key, variant_label, debug
 FROM ({PARSED_FACTS_SQL}) p WHERE imps > 10000
@@ -139,3 +140,4 @@ ACTIVE_AB_TESTS_WINDOW_SQL = ACTIVE_AB_TESTS_SQL.replace(
     "WHERE debug IS NOT NULL",
     "WHERE debug IS NOT NULL AND date BETWEEN DATE '2026-06-01' AND DATE '2026-06-30'",
 )
+assert ACTIVE_AB_TESTS_WINDOW_SQL != ACTIVE_AB_TESTS_SQL
