@@ -53,3 +53,14 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("file:"):
         os.makedirs(path[len("file:"):], exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Writes a DataFrame once to the shared checkpoint folder and cuts its lineage.
+
+    Used where a stage feeds both an aggregate of itself and a join back to
+    that aggregate, so that upstream decoding and parsing run only once; a
+    lost executor then re-reads the checkpoint instead of recomputing.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
