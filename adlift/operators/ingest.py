@@ -127,11 +127,12 @@ class MailRun:
 
 def mail_run(messages: DataFrame, attachment_rows: DataFrame, sender: str, as_of: str | None,
              lookback_days: int | None = 2, max_threads: int | None = 10, per_thread: bool = True,
-             fold_case: bool = False, min_imps: int = MIN_IMPS) -> MailRun:
+             fold_case: bool = False, min_imps: int = MIN_IMPS, exclude: DataFrame | None = None) -> MailRun:
     """Selects the run's threads and reports and parses them.
 
     With ``per_thread`` off, every classified report part of the threads loads
     (each distinct attachment once) instead of the first report per thread.
+    ``exclude`` lists file ids loaded before, which are left out.
     """
     matches = mailbox.filter_report_messages(messages, sender, as_of, lookback_days)
     threads = mailbox.limit_threads(matches, max_threads)
@@ -146,6 +147,8 @@ def mail_run(messages: DataFrame, attachment_rows: DataFrame, sender: str, as_of
                            "status", "error")).alias("c")
         ).select("c.thread_id", "file_id", "c.message_id", "c.filename", "c.report_type", "c.status",
                  "c.error", "c.position", "c.part_no")
+    if exclude is not None:
+        chosen = chosen.join(exclude.select("file_id"), "file_id", "left_anti")
     csvs = candidates.filter(F.col("status") == "ok").join(chosen.select("file_id"), "file_id", "left_semi")
     csvs = csvs.dropDuplicates(["file_id"]).select("file_id", "csv")
     parsed = parse_reports(csvs, fold_case, min_imps)

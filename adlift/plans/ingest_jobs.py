@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,28 +71,32 @@ def new_target(spark: SparkSession, purpose: str) -> RunOutputs:
     return RunOutputs(database, folder)
 
 
-def load_files(spark: SparkSession, parsed: ingest.ParsedReports, files: DataFrame, target: RunOutputs,
-               ingest_ts: Column, batch_summary: DataFrame | None = None) -> DataFrame:
-    """Appends the stored rows of ``files`` (file_id, report_type) to the target.
+def load_files(parsed: ingest.ParsedReports, files: DataFrame, ingest_ts: Column,
+               write_facts: Callable[[DataFrame], None], quarantine: str, stats_path: str,
+               mode: str = "append") -> DataFrame:
+    """Stores the rows of ``files`` (file_id, report_type, ...) and returns their statistics.
 
-    ``parsed.evaluated`` is written once; rows, quarantine and statistics are
-    all read from that copy.
+    ``parsed.evaluated`` is written once; stored rows, quarantine and
+    statistics are all read from that copy.
     """
     evaluated = materialize(parsed.evaluated.join(files.select("file_id"), "file_id", "left_semi"))
     stored = rows.typed_fact_rows(evaluated, files, ingest_ts).select(*FACT_COLUMNS)
-    sinks.write_report_tables(stored, target.database)
-    sinks.append_table(rows.rejected_rows(evaluated), target.quarantine)
-    qualified = rows.qualify_file_variants(evaluated)
-    stats = rows.ingest_stats(files, evaluated, qualified)
-    sinks.append_table(stats, target.stats)
-    if batch_summary is not None:
-        sinks.append_table(batch_summary, target.outbox)
-    return stats
+    write_facts(stored)
+    rows.rejected_rows(evaluated).write.mode(mode).parquet(quarantine)
+    stats = rows.ingest_stats(files, evaluated, rows.qualify_file_variants(evaluated))
+    stats = stats.join(files.select("file_id", "message_id", "filename", "report_type"), "file_id")
+    stats.write.mode(mode).parquet(stats_path)
+    return stats.sparkSession.read.parquet(stats_path)
+
+
+def catalog_writer(target: RunOutputs) -> Callable[[DataFrame], None]:
+    return lambda stored: sinks.write_report_tables(stored, target.database)
 
 
 def run_summary(stats: DataFrame, loaded: DataFrame, threads: DataFrame | None, run_ts: str) -> DataFrame:
     """Zero or one row: the JSON event listing the run's reports, in thread rank order."""
-    results = stats.join(loaded.select("file_id", "thread_id", "message_id", "filename", "report_type"), "file_id")
+    results = stats.drop("message_id", "filename", "report_type").join(
+        loaded.select("file_id", "thread_id", "message_id", "filename", "report_type"), "file_id")
     if threads is not None:
         results = results.join(threads.select("thread_id", "rank"), "thread_id", "left")
     else:
@@ -118,9 +123,9 @@ def _mail_ingest(spark: SparkSession, base: str, purpose: str, sender: str, as_o
                           lookback_days, max_threads, per_thread, fold_case, min_imps)
     loaded = materialize(run.loaded_files)
     target = new_target(spark, purpose)
-    stats = load_files(spark, run.parsed, loaded, target, ts_literal(ingest_ts))
-    sinks.append_table(run_summary(spark.read.parquet(target.stats), loaded, run.threads if per_thread else None,
-                                   ingest_ts), target.outbox)
+    stats = load_files(run.parsed, loaded, ts_literal(ingest_ts), catalog_writer(target), target.quarantine,
+                       target.stats)
+    sinks.append_table(run_summary(stats, loaded, run.threads if per_thread else None, ingest_ts), target.outbox)
     return sinks.read_written_facts(spark, target.database), target
 
 
@@ -168,23 +173,22 @@ def landed_files(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed.select("file_id", "filename", "report_type"), extracted
 
 
-def ingest_landed(spark: SparkSession, landed: DataFrame, target: RunOutputs, ingest_ts: Column,
-                  min_imps: int = MIN_IMPS) -> DataFrame:
+def ingest_landed(landed: DataFrame, ingest_ts: Column, write_facts: Callable[[DataFrame], None],
+                  quarantine: str, stats_path: str, mode: str = "append", min_imps: int = MIN_IMPS) -> DataFrame:
     """Loads landing-folder files; a broken file stores nothing and affects no other."""
     typed, extracted = landed_files(landed)
-    extracted = materialize(extracted)
-    parsed = ingest.parse_reports(ingest.report_csvs(extracted), min_imps=min_imps)
+    parsed = ingest.parse_reports(ingest.report_csvs(materialize(extracted)), min_imps=min_imps)
     good = parsed.layout.filter(~F.col("csv_error")).select("file_id")
-    files = typed.join(good, "file_id", "left_semi").withColumn("thread_id", F.lit(None).cast("string")) \
-        .withColumn("message_id", F.lit(None).cast("string"))
-    return load_files(spark, parsed, files, target, ingest_ts)
+    files = typed.join(good, "file_id", "left_semi").withColumn("message_id", F.lit(None).cast("string"))
+    return load_files(parsed, files, ingest_ts, write_facts, quarantine, stats_path, mode)
 
 
 def ingest_landed_reports(spark: SparkSession, base: str, min_imps: int = MIN_IMPS,
                           ingest_ts: str = INGEST_TS) -> DataFrame:
     """Every report file of the landing folder, loaded into the three tables."""
     target = new_target(spark, "landed")
-    ingest_landed(spark, read_landed(spark, base), target, ts_literal(ingest_ts), min_imps)
+    ingest_landed(read_landed(spark, base), ts_literal(ingest_ts), catalog_writer(target), target.quarantine,
+                  target.stats, min_imps=min_imps)
     return sinks.read_written_facts(spark, target.database)
 
 
