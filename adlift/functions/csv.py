@@ -33,13 +33,18 @@ def is_blank(line: Column) -> Column:
 
 def is_well_formed(record: Column) -> Column:
     """False when a quoted field is never closed or a quote sits in an unquoted field."""
-    return record.rlike(RECORD)
+    return (F.instr(record, '"') == 0) | record.rlike(RECORD)
 
 
 def record_cells(record: Column) -> Column:
-    """The trimmed cells of a well-formed record, quotes removed and unescaped."""
+    """The trimmed cells of a well-formed record, quotes removed and unescaped.
+
+    A record without quotes is split on commas directly; only quoted records
+    go through the field pattern.
+    """
+    plain = F.transform(F.split(record, ",", -1), unicode_trim)
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(SEPARATED_FIELD), 1)
-    return F.transform(raw, _cell_value)
+    return F.when(F.instr(record, '"') == 0, plain).otherwise(F.transform(raw, _cell_value))
 
 
 def _cell_value(field: Column) -> Column:

@@ -9,8 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters removed before reading the number: ',', '$', '%', Unicode white
-# space (Java \s plus the Unicode separators) and the byte-order mark.
-NUMBER_NOISE = r"[,$%\s\p{Z}\x{FEFF}]"
+# space (the White_Space property) and the byte-order mark.
+NUMBER_NOISE = r"[,$%\p{IsWhite_Space}\x{FEFF}]"
 # Longest leading number: sign, then Infinity or digits with an optional
 # fraction (or a bare fraction), then an optional exponent.
 NUMBER_PREFIX = r"^[+-]?(?:Infinity|(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"

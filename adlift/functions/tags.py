@@ -10,17 +10,23 @@ from pyspark.sql import functions as F
 
 from adlift.functions.text import unicode_trim
 
-# Whole tag: key (no line break, as the tag pattern's '.' does not cross one),
-# then '/', then a non-empty label without '/'.
-TAG_PATTERN = r"\A([^\n]*)/[^/]+\z"
-LABEL_PATTERN = r"[^/]+\z"
 
-
-def test_key(debug: Column) -> Column:
-    raw = F.when(debug.rlike(TAG_PATTERN), F.regexp_extract(debug, TAG_PATTERN, 1))
-    return unicode_trim(raw)
+def _raw_label(debug: Column) -> Column:
+    """Text after the last '/', or the whole tag without one."""
+    return F.substring_index(debug, "/", -1)
 
 
 def variant_label(debug: Column) -> Column:
-    raw = F.when(debug.rlike(LABEL_PATTERN), F.regexp_extract(debug, LABEL_PATTERN, 0))
-    return unicode_trim(raw)
+    """Trimmed text after the last '/'; NULL when the tag ends with '/'."""
+    raw = _raw_label(debug)
+    return unicode_trim(F.when(raw != "", raw))
+
+
+def test_key(debug: Column) -> Column:
+    """Trimmed text before the last '/'; NULL without a '/', when the tag ends
+    with '/', or when that text holds a line break (the tag pattern's '.' does
+    not cross one)."""
+    raw = _raw_label(debug)
+    key = F.substring(debug, F.lit(1), F.length(debug) - F.length(raw) - 1)
+    ok = (F.instr(debug, "/") > 0) & (raw != "") & (F.instr(key, "\n") == 0)
+    return unicode_trim(F.when(ok, key))

@@ -5,14 +5,23 @@ from pyspark.sql import functions as F
 
 # Unicode white space (the White_Space property), as a Java regex class.
 WHITE_SPACE = r"\p{IsWhite_Space}"
+# The same characters as text: tab, LF, VT, FF, CR, space, NEL, no-break space,
+# ogham space, U+2000 to U+200A, line and paragraph separators, narrow
+# no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def unicode_trim(col: Column) -> Column:
     """Trims leading and trailing Unicode white space; NULL stays NULL.
 
-    ``trim`` only removes the ASCII space, so tabs and no-break spaces would stay.
+    Plain ``trim`` removes only the ASCII space; given the set of white-space
+    characters it strips all of them without a regular expression.
     """
-    return F.regexp_replace(col, rf"\A[{WHITE_SPACE}]+|[{WHITE_SPACE}]+\z", "")
+    return F.trim(col, F.lit(WHITE_SPACE_CHARS))
 
 
 def utc_day(ts: Column) -> Column:
