@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from adlift.functions.ratios import delta_pct
 from adlift.operators import comparison as cmp
 from adlift.schemas import MIN_IMPS
+from adlift.session import materialize
 
 SIDES = (cmp.CONTROL, cmp.TREATMENT)
 
@@ -29,30 +30,54 @@ def eligible_variants(stats: DataFrame, min_imps: int = MIN_IMPS, labels=SIDES)
     return variants.join(tests, cmp.TEST, "left_semi")
 
 
-def side_by_side(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _grouped_stats(facts: DataFrame, dims: list[str]) -> DataFrame:
+    """Partial measures per spelling and dimension values: the only pass over the facts.
+
+    The table is written once (it is far smaller than the facts) and read
+    twice: merged into the per-spelling table that decides which variants and
+    tests take part, and for the breakdown itself. Without the write, each use
+    would be planned, pruned and scanned separately.
+    """
+    return materialize(cmp.spelling_stats(cmp.parse_variant_tag(facts), by=dims))
+
+
+def side_by_side(groups: DataFrame, keys: list[str]) -> DataFrame:
     """Per group: default and active sums and unweighted means, then deltas."""
     label = F.col("variant_label")
     aggs = []
-    for measure, fn in (("imps", F.sum), ("ctr", F.avg), ("rpm", F.avg), ("cpm", F.avg), ("revenue", F.sum)):
-        for side, name in zip(SIDES, ("default", "active")):
-            aggs.append(fn(F.when(label == side, F.col(measure))).alias(f"{name}_{measure}"))
-    grouped = rows.groupBy(*keys).agg(*aggs)
+    for side, name in zip(SIDES, ("default", "active")):
+        on = label == side
+        aggs += [
+            F.sum(F.when(on, F.col("sum_imps"))).alias(f"{name}_imps"),
+            F.sum(F.when(on, F.col("sum_revenue"))).alias(f"{name}_revenue"),
+        ]
+        for m in ("ctr", "rpm", "cpm"):
+            aggs += [F.sum(F.when(on, F.col(f"sum_{m}"))).alias(f"_{name}_sum_{m}"),
+                     F.sum(F.when(on, F.col(f"n_{m}"))).alias(f"_{name}_n_{m}")]
+    grouped = groups.groupBy(*keys).agg(*aggs)
+    means = {f"{name}_{m}": F.try_divide(F.col(f"_{name}_sum_{m}"), F.col(f"_{name}_n_{m}"))
+             for name in ("default", "active") for m in ("ctr", "rpm", "cpm")}
     order = ["default_imps", "active_imps", "default_ctr", "active_ctr", "default_rpm", "active_rpm",
              "default_cpm", "active_cpm", "default_revenue", "active_revenue"]
+    cols = [means[c].alias(c) if c in means else F.col(c) for c in order]
     deltas = [delta_pct(F.col(f"active_{m}"), F.col(f"default_{m}")).alias(f"{m}_delta_pct") for m in cmp.METRICS]
-    return grouped.select(*keys, *order, *deltas)
+    return grouped.select(*keys, *cols).select(*keys, *order, *deltas)
 
 
 def test_comparison_by(facts: DataFrame, dims: list[str], min_imps: int = MIN_IMPS) -> DataFrame:
     """Default against active per compared test and the given dimensions."""
-    parsed = cmp.parse_variant_tag(facts)
-    variants = eligible_variants(cmp.spelling_stats(parsed), min_imps)
-    rows = parsed.join(variants, cmp.VARIANT, "left_semi")
+    groups = _grouped_stats(facts, dims)
+    variants = eligible_variants(cmp.merge_stats(groups, cmp.SPELLING), min_imps)
+    rows = groups.join(variants, cmp.VARIANT, "left_semi")
     return side_by_side(rows, [*cmp.TEST, *dims])
 
 
 def test_daily_comparison(facts: DataFrame, min_imps: int = MIN_IMPS) -> DataFrame:
-    return test_comparison_by(facts.filter(F.col("date").isNotNull()), ["date"], min_imps)
+    """Per test and report date; qualification still looks at every row, any date."""
+    groups = _grouped_stats(facts, ["date"])
+    variants = eligible_variants(cmp.merge_stats(groups, cmp.SPELLING), min_imps)
+    rows = groups.filter(F.col("date").isNotNull()).join(variants, cmp.VARIANT, "left_semi")
+    return side_by_side(rows, [*cmp.TEST, "date"])
 
 
 def test_site_comparison(facts: DataFrame, min_imps: int = MIN_IMPS) -> DataFrame:
@@ -70,12 +95,12 @@ def top_sites_per_test(facts: DataFrame, k: int = 10, min_imps: int = MIN_IMPS)
     before the shuffle (a partial window group limit), so a test with very many
     sites never sends them all to one task.
     """
-    parsed = cmp.parse_variant_tag(facts)
-    variants = eligible_variants(cmp.spelling_stats(parsed), min_imps, labels=None)
+    groups = _grouped_stats(facts, ["site"])
+    variants = eligible_variants(cmp.merge_stats(groups, cmp.SPELLING), min_imps, labels=None)
     per_site = (
-        parsed.join(variants, cmp.VARIANT, "left_semi")
+        groups.join(variants, cmp.VARIANT, "left_semi")
         .groupBy(*cmp.TEST, "site")
-        .agg(F.sum("imps").alias("imps"))
+        .agg(F.sum("sum_imps").alias("imps"))
     )
     w = Window.partitionBy(*cmp.TEST).orderBy(F.col("imps").desc(), F.col("site").asc_nulls_last())
     return per_site.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

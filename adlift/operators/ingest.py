@@ -135,7 +135,9 @@ def mail_run(messages: DataFrame, attachment_rows: DataFrame, sender: str, as_of
     ``exclude`` lists file ids loaded before, which are left out.
     """
     matches = mailbox.filter_report_messages(messages, sender, as_of, lookback_days)
-    threads = mailbox.limit_threads(matches, max_threads)
+    # Without a cap every matching thread is selected and no rank is needed.
+    threads = (mailbox.limit_threads(matches, max_threads) if max_threads is not None
+               else mailbox.matched_threads(matches))
     expanded = mailbox.expand_threads(messages, threads)
     parts = mailbox.classify_report_type(mailbox.list_report_attachments(expanded))
     candidates = materialize(candidate_outcomes(parts, attachment_rows))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,19 +47,24 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder below the work folder, named for its purpose."""
-    path = f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    return path
+    """A new, unused folder path below the work folder, named for its purpose.
+
+    Nothing is created; the writers that use it create it.
+    """
+    return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df):
-    """Writes a DataFrame once to the shared checkpoint folder and cuts its lineage.
+    """Writes a DataFrame once as a Parquet table in the shared work folder and
+    returns a DataFrame reading it, which cuts the lineage.
 
     Used where a stage feeds both an aggregate of itself and a join back to
     that aggregate, so that upstream decoding and parsing run only once; a
-    lost executor then re-reads the checkpoint instead of recomputing.
+    lost executor then re-reads the table instead of recomputing. Unlike an
+    RDD checkpoint, the write is a single job and the read-back is columnar,
+    with column pruning and filter pushdown.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
