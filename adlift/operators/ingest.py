@@ -48,35 +48,37 @@ def report_csvs(extracted: DataFrame) -> DataFrame:
 def mail_report_csvs(messages: DataFrame, attachment_rows: DataFrame) -> DataFrame:
     """CSV bytes of every report part of every message that decodes and unpacks."""
     parts = mailbox.list_report_attachments(messages)
-    decoded = payloads.read_attachments(parts, attachment_rows).filter(F.col("status") == "ok")
-    return report_csvs(payloads.extract_report_csv(decoded))
+    decoded = materialize(payloads.read_attachments(parts, attachment_rows))
+    return report_csvs(payloads.extract_report_csv(decoded.filter(F.col("status") == "ok")))
 
 
 def landed_report_csvs(landed: DataFrame) -> DataFrame:
     return report_csvs(payloads.extract_report_csv(payloads.landed_report_files(landed)))
 
 
-def candidate_outcomes(parts: DataFrame, attachment_rows: DataFrame) -> DataFrame:
-    """Classified report parts (export repeats once) with their file's outcome.
+def candidate_outcomes(parts: DataFrame, attachment_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(classified report parts with their file's outcome, extracted CSVs).
 
-    status is extract_report_csv's status, or 'error' when the payload is
-    missing or not base64; error names the failing stage (payload or archive).
+    Export repeats of a part count once. status is extract_report_csv's
+    status, or 'error' when the payload is missing or not base64; error names
+    the failing stage (payload or archive). The parts, their decoded payloads
+    and the extracted CSVs are each written once, so the attachment table is
+    scanned once and every archive is inflated once.
     """
-    parts = parts.dropDuplicates(["message_id", "part_no"]).withColumn(
+    parts = materialize(parts.dropDuplicates(["message_id", "part_no"]).withColumn(
         "file_id", payloads.file_id(F.col("message_id"), F.col("attachment_id"))
-    )
-    decoded = payloads.read_attachments(parts, attachment_rows)
-    extracted = payloads.extract_report_csv(decoded.filter(F.col("status") == "ok"))
+    ))
+    decoded = materialize(payloads.read_attachments(parts, attachment_rows))
+    extracted = materialize(payloads.extract_report_csv(decoded.filter(F.col("status") == "ok")))
     outcome = decoded.select("file_id", F.col("status").alias("_read")).join(
-        extracted.select("file_id", F.col("status").alias("_extract"), "csv"), "file_id", "left"
+        extracted.select("file_id", F.col("status").alias("_extract")), "file_id", "left"
     )
     joined = parts.join(outcome, "file_id", "left")
-    status = F.when(F.col("_read").isNull() | (F.col("_read") == "error"), "error").otherwise(F.col("_extract"))
-    error = (
-        F.when(F.col("_read").isNull() | (F.col("_read") == "error"), "payload")
-        .when(F.col("_extract") == "error", "archive")
-    )
-    return joined.withColumn("status", status).withColumn("error", error).drop("_read", "_extract")
+    failed_read = F.col("_read").isNull() | (F.col("_read") == "error")
+    status = F.when(failed_read, "error").otherwise(F.col("_extract"))
+    error = F.when(failed_read, "payload").when(F.col("_extract") == "error", "archive")
+    candidates = joined.withColumn("status", status).withColumn("error", error).drop("_read", "_extract")
+    return candidates, extracted
 
 
 def first_report_per_thread(candidates: DataFrame) -> DataFrame:
@@ -140,7 +142,7 @@ def mail_run(messages: DataFrame, attachment_rows: DataFrame, sender: str, as_of
                else mailbox.matched_threads(matches))
     expanded = mailbox.expand_threads(messages, threads)
     parts = mailbox.classify_report_type(mailbox.list_report_attachments(expanded))
-    candidates = materialize(candidate_outcomes(parts, attachment_rows))
+    candidates, extracted = candidate_outcomes(parts, attachment_rows)
     if per_thread:
         chosen = first_report_per_thread(candidates)
     else:
@@ -151,8 +153,8 @@ def mail_run(messages: DataFrame, attachment_rows: DataFrame, sender: str, as_of
                  "c.error", "c.position", "c.part_no")
     if exclude is not None:
         chosen = chosen.join(exclude.select("file_id"), "file_id", "left_anti")
-    csvs = candidates.filter(F.col("status") == "ok").join(chosen.select("file_id"), "file_id", "left_semi")
-    csvs = csvs.dropDuplicates(["file_id"]).select("file_id", "csv")
+    csvs = report_csvs(extracted).join(chosen.filter(F.col("status") == "ok").select("file_id"), "file_id",
+                                       "left_semi")
     parsed = parse_reports(csvs, fold_case, min_imps)
     isolated = isolate_failed_threads(chosen, parsed.layout)
     loaded = isolated.filter(F.col("outcome") == "ok")
