@@ -18,10 +18,10 @@ WHITE_SPACE_CHARS = (
 def unicode_trim(col: Column) -> Column:
     """Trims leading and trailing Unicode white space; NULL stays NULL.
 
-    Plain ``trim`` removes only the ASCII space; given the set of white-space
-    characters it strips all of them without a regular expression.
+    Plain ``trim`` removes only the ASCII space; ``btrim`` with the set of
+    white-space characters strips all of them without a regular expression.
     """
-    return F.trim(col, F.lit(WHITE_SPACE_CHARS))
+    return F.btrim(col, F.lit(WHITE_SPACE_CHARS))
 
 
 def utc_day(ts: Column) -> Column:
