@@ -6,7 +6,6 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from adlift.operators import comparison as cmp
 from adlift.plans import ingest_jobs
