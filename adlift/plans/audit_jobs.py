@@ -66,3 +66,10 @@ def cumulative_test_deltas(spark: SparkSession, base: str) -> DataFrame:
 
 def flag_onset_dates(spark: SparkSession, base: str) -> DataFrame:
     return breakdowns.flag_onset_dates(breakdowns.cumulative_test_deltas(read_facts(spark, base)))
+
+
+def sample_ratio_check(spark: SparkSession, base: str) -> DataFrame:
+    """Per test arm: impression share against the share its tag weight promises."""
+    from adlift.operators import allocation
+
+    return allocation.sample_ratio_check(read_facts(spark, base))

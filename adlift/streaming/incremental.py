@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,18 +38,23 @@ class BatchFolders:
         return f"{self.folder}/{kind}/batch_id={batch_id}"
 
     def earlier(self, spark: SparkSession, kind: str, batch_id: int, schema: str) -> DataFrame:
-        """Rows that batches before ``batch_id`` wrote (empty when none)."""
-        try:
-            df = spark.read.schema(f"{schema}, batch_id long").parquet(f"{self.folder}/{kind}")
-        except Exception:
-            return spark.createDataFrame([], f"{schema}, batch_id long")
-        return df.filter(F.col("batch_id") < batch_id)
+        """Rows that batches before ``batch_id`` wrote (empty for the first batch).
+
+        Every batch writes each of its folders, empty or not, so from batch 1
+        on the folder exists.
+        """
+        full = f"{schema}, batch_id long"
+        if batch_id == 0:
+            return spark.createDataFrame([], full)
+        return spark.read.schema(full).parquet(f"{self.folder}/{kind}").filter(F.col("batch_id") < batch_id)
 
     def all(self, spark: SparkSession, kind: str, schema: str) -> DataFrame:
+        """Rows of every batch; empty when the stream has not run a batch yet."""
+        full = f"{schema}, batch_id long"
         try:
-            return spark.read.schema(f"{schema}, batch_id long").parquet(f"{self.folder}/{kind}")
-        except Exception:
-            return spark.createDataFrame([], f"{schema}, batch_id long")
+            return spark.read.schema(full).parquet(f"{self.folder}/{kind}")
+        except AnalysisException:
+            return spark.createDataFrame([], full)
 
 
 def _now() -> str:
@@ -70,7 +76,7 @@ def read_batch_facts(spark: SparkSession, folder: str) -> DataFrame:
     for name, _ in REPORT_TABLES:
         try:
             df = spark.read.schema(FACT_SCHEMA).parquet(f"{folders.folder}/{name}")
-        except Exception:
+        except AnalysisException:
             df = spark.createDataFrame([], FACT_SCHEMA)
         parts.append(df.select(*FACT_COLUMNS))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
