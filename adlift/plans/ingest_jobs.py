@@ -1,7 +1,7 @@
 """Ingestion jobs: mailbox or landing folder to the three report tables.
 
-A run selects its report files, parses them once into evaluated rows (a
-written checkpoint), then appends the stored rows to the report tables by
+A run selects its report files, parses them once into evaluated rows
+(written once as a Parquet table), then appends the stored rows to the report tables by
 type, quarantines rejected rows with their reason, records per-file
 statistics and appends a run summary event to an outbox. Every run writes
 into a fresh folder under the session's checkpoint folder and returns what
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlift.operators import ingest, mailbox, rows
+from adlift.operators import ingest, mailbox, payloads, rows
 from adlift.schemas import DEFAULT_SENDER, FACT_COLUMNS, MIN_IMPS, REPORT_TABLES
 from adlift.session import fresh_dir, materialize
 from adlift.sources import sinks
@@ -163,8 +163,6 @@ def emit_run_summary(spark: SparkSession, base: str, sender: str = DEFAULT_SENDE
 
 def landed_files(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(classified report files of the landing folder, their extracted CSVs)."""
-    from adlift.operators import payloads
-
     files = payloads.landed_report_files(landed)
     typed = files.withColumn("report_type", mailbox.report_type_of(F.lower(F.col("filename")))).filter(
         F.col("report_type").isNotNull()
