@@ -159,3 +159,28 @@ def flag_onset_dates(cumulative: DataFrame) -> DataFrame:
         .select(*cmp.TEST, "first_flagged", "days_observed", "flagged_days",
                 F.col("_last.has_significant_delta").alias("flagged_at_end"))
     )
+
+
+def variant_daily_trend(facts: DataFrame, days: int = 7, min_imps: int = MIN_IMPS) -> DataFrame:
+    """Per qualified variant (spellings merged) and report date: rows, impressions and
+    unweighted mean CTR, RPM and CPM, and the same means over the trailing ``days``
+    report days, to tell a lasting change from a one-day spike.
+
+    Rows are reduced to one row per spelling and day first, so the trailing
+    window runs over at most one row per variant and day.
+    """
+    groups = _grouped_stats(facts, ["date"])
+    variants = cmp.merged_variant_metrics(cmp.merge_stats(groups, cmp.SPELLING), min_imps).select(*cmp.VARIANT)
+    daily = cmp.merge_stats(
+        groups.filter(F.col("date").isNotNull()).join(variants, cmp.VARIANT, "left_semi"), [*cmp.VARIANT, "date"]
+    )
+    day_no = F.datediff(F.col("date"), F.lit("1970-01-01").cast("date"))
+    trailing = Window.partitionBy(*cmp.VARIANT).orderBy(day_no).rangeBetween(-(days - 1), 0)
+    cols = [*cmp.VARIANT, "date", F.col("n").alias("rows"), F.col("sum_imps").alias("imps")]
+    for m in ("ctr", "rpm", "cpm"):
+        cols.append(F.try_divide(F.col(f"sum_{m}"), F.col(f"n_{m}")).alias(f"avg_{m}"))
+    for m in ("ctr", "rpm", "cpm"):
+        cols.append(F.try_divide(F.sum(f"sum_{m}").over(trailing), F.sum(f"n_{m}").over(trailing))
+                    .alias(f"trailing_{m}"))
+    cols.append(F.count(F.lit(1)).over(trailing).alias("trailing_days"))
+    return daily.select(*cols)

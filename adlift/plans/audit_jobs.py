@@ -73,3 +73,8 @@ def sample_ratio_check(spark: SparkSession, base: str) -> DataFrame:
     from adlift.operators import allocation
 
     return allocation.sample_ratio_check(read_facts(spark, base))
+
+
+def variant_daily_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Per qualified variant and date: daily means and 7-day trailing means."""
+    return breakdowns.variant_daily_trend(read_facts(spark, base))

@@ -147,3 +147,22 @@ SELECT report_type, test_key, MIN(as_of_date) FILTER (WHERE has_significant_delt
 FROM ({CUMULATIVE_TEST_DELTAS_SQL}) c
 GROUP BY 1, 2 HAVING COUNT(*) FILTER (WHERE has_significant_delta) > 0
 """
+
+VARIANT_DAILY_TREND_SQL = f"""
+WITH parsed AS (SELECT * FROM ({PARSED_FACTS_SQL}) p WHERE test_key IS NOT NULL AND variant_label IS NOT NULL),
+q AS (SELECT report_type, test_key, variant_label FROM parsed GROUP BY 1, 2, 3 HAVING MAX(imps) > 10000),
+d AS (SELECT report_type, test_key, variant_label, date, COUNT(*) AS rows, SUM(imps) AS imps,
+        SUM(ctr) AS s_ctr, COUNT(ctr) AS n_ctr, SUM(rpm) AS s_rpm, COUNT(rpm) AS n_rpm,
+        SUM(cpm) AS s_cpm, COUNT(cpm) AS n_cpm
+      FROM parsed JOIN q USING (report_type, test_key, variant_label)
+      WHERE date IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT report_type, test_key, variant_label, date, rows, imps,
+  s_ctr / n_ctr AS avg_ctr, s_rpm / n_rpm AS avg_rpm, s_cpm / n_cpm AS avg_cpm,
+  SUM(s_ctr) OVER w / SUM(n_ctr) OVER w AS trailing_ctr,
+  SUM(s_rpm) OVER w / SUM(n_rpm) OVER w AS trailing_rpm,
+  SUM(s_cpm) OVER w / SUM(n_cpm) OVER w AS trailing_cpm,
+  COUNT(*) OVER w AS trailing_days
+FROM d
+WINDOW w AS (PARTITION BY report_type, test_key, variant_label ORDER BY date
+             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
