@@ -105,10 +105,10 @@ def spelling_stats(parsed: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     rows map-side, so a tag holding a large share of the rows is reduced to
     one row per task before the shuffle.
     """
-    return parsed.groupBy(*by, *SPELLING).agg(*_stat_aggs())
+    return parsed.groupBy(*by, *SPELLING).agg(*partial_measures())
 
 
-def _stat_aggs() -> list[Column]:
+def partial_measures() -> list[Column]:
     aggs = [
         F.count(F.lit(1)).alias("n"),
         F.max("imps").alias("peak_imps"),

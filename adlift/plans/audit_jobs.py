@@ -78,3 +78,10 @@ def sample_ratio_check(spark: SparkSession, base: str) -> DataFrame:
 def variant_daily_trend(spark: SparkSession, base: str) -> DataFrame:
     """Per qualified variant and date: daily means and 7-day trailing means."""
     return breakdowns.variant_daily_trend(read_facts(spark, base))
+
+
+def delta_confidence_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """Per compared test and measure: the change of the mean with a 95% interval."""
+    from adlift.operators import significance
+
+    return significance.delta_confidence_intervals(read_facts(spark, base))

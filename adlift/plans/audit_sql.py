@@ -166,3 +166,27 @@ FROM d
 WINDOW w AS (PARTITION BY report_type, test_key, variant_label ORDER BY date
              RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
 """
+
+DELTA_CONFIDENCE_INTERVALS_SQL = f"""
+WITH r AS ({_TEST_ROWS_SQL}),
+m AS (SELECT report_type, test_key, variant_label, metric, COUNT(v) AS n, AVG(v) AS mean, VAR_SAMP(v) AS var
+      FROM (SELECT report_type, test_key, variant_label, 'ctr' AS metric, ctr AS v FROM r
+            UNION ALL SELECT report_type, test_key, variant_label, 'rpm', rpm FROM r
+            UNION ALL SELECT report_type, test_key, variant_label, 'cpm', cpm FROM r) x
+      WHERE variant_label IN ('default', 'active') GROUP BY 1, 2, 3, 4),
+p AS (SELECT report_type, test_key, metric,
+        MAX(n) FILTER (WHERE variant_label = 'default') AS default_rows,
+        MAX(n) FILTER (WHERE variant_label = 'active') AS active_rows,
+        MAX(mean) FILTER (WHERE variant_label = 'default') AS default_mean,
+        MAX(mean) FILTER (WHERE variant_label = 'active') AS active_mean,
+        MAX(var) FILTER (WHERE variant_label = 'default') AS vd,
+        MAX(var) FILTER (WHERE variant_label = 'active') AS va
+      FROM m GROUP BY 1, 2, 3),
+s AS (SELECT *, active_mean - default_mean AS diff, sqrt(va / active_rows + vd / default_rows) AS se FROM p)
+SELECT report_type, test_key, metric, default_rows, active_rows, default_mean, active_mean,
+  CASE WHEN default_mean <> 0 THEN diff / default_mean * 100 END AS delta_pct,
+  CASE WHEN default_mean <> 0 THEN (diff - 1.959963984540054 * se) / default_mean * 100 END AS ci_low_pct,
+  CASE WHEN default_mean <> 0 THEN (diff + 1.959963984540054 * se) / default_mean * 100 END AS ci_high_pct,
+  (diff - 1.959963984540054 * se > 0 OR diff + 1.959963984540054 * se < 0) AS excludes_zero
+FROM s
+"""
