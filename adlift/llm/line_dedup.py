@@ -49,7 +49,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_LINE_CHARS) -> DataFrame:
         .where("first < last")
         .select("h", "g", "first")
     )
-    dropped = hashed.join(firsts, ["h", "g"]).where("doc_id > first")
+    dropped = hashed.join(firsts.hint("merge"), ["h", "g"]).where("doc_id > first")
     return (
         dropped.groupBy("doc_id", "version", F.expr("position div 64").cast("int").alias("word"))
         .agg(F.expr("~bit_or(shiftleft(1L, position % 64))").alias("bits"))
@@ -66,7 +66,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_LINE_CHARS) -> Dat
     Other columns are ignored.
     """
     texts = docs.select("doc_id", _version(), whole_text().alias("text"))
-    marked = texts.join(keep_bitmaps(docs, min_chars), ["doc_id", "version"], "left")
+    marked = texts.join(keep_bitmaps(docs, min_chars).hint("merge"), ["doc_id", "version"], "left")
     bits = F.map_from_entries("keep")
 
     def keeps(_: Column, i: Column) -> Column:

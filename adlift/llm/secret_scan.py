@@ -192,7 +192,7 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
         F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), F.col("kinds").alias("_kinds")
     )
     searched = docs.select(*given, whole_text().alias("_text")).join(
-        kinds, (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("_text") == F.col("_version")), "left"
+        kinds.hint("merge"), (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("_text") == F.col("_version")), "left"
     )
     spans = []
     for rank, rule in enumerate(rules):
