@@ -47,9 +47,10 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     )
     first = read.withColumn("digit", F.expr(f"substring(bytes, 1, {FIRST_WIDTH})"))
     groups = _shared(first.select("size", "digit"), ["size", "digit"])
-    # Only texts that may still have an equal one keep their bytes.
+    # Only texts that may still have an equal one keep their bytes. The joins are merge joins at
+    # every size: groups grow with the documents, so a broadcast would only work for small tables.
     rows = materialize(
-        first.join(groups, ["size", "digit"], "left").select(
+        first.join(groups.hint("merge"), ["size", "digit"], "left").select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             "text_sha256",
@@ -67,7 +68,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         digit = F.expr(f"substring(bytes, {done + 1}, {width})")
         split = open_rows.where(F.col("size") > done).withColumn("digit", digit).withColumnRenamed("group", "parent")
         groups = _shared(split, ["parent", "digit"])
-        open_rows = split.join(groups, ["parent", "digit"]).select("row", "doc_id", "size", "group", "bytes")
+        open_rows = split.join(groups.hint("merge"), ["parent", "digit"]).select("row", "doc_id", "size", "group", "bytes")
         done += width
         if done < longest:
             open_rows = materialize(open_rows)
@@ -82,11 +83,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     keepers = members.groupBy("level", "group").agg(
         F.count("*").alias("group_size"), F.min(order).alias("keeper")
     )
-    found = members.join(materialize(keepers), ["level", "group"]).select(
+    found = members.join(materialize(keepers).hint("merge"), ["level", "group"]).select(
         "row", "group_size", F.col("keeper.doc_id").alias("keep_id"), (F.col("keeper.row") == F.col("row")).alias("kept")
     )
     alone = F.col("group_size").isNull()
-    return rows.select("row", "doc_id", "text_sha256").join(found, "row", "left").select(
+    return rows.select("row", "doc_id", "text_sha256").join(found.hint("merge"), "row", "left").select(
         "doc_id",
         F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
