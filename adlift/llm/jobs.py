@@ -6,10 +6,21 @@ returns one row per document, page or piece.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlift.llm import exact_dedup, line_dedup, quality_rules, secret_scan, url_filter
+from adlift.llm import (
+    exact_dedup,
+    line_dedup,
+    near_dedup,
+    packing,
+    quality_rules,
+    secret_scan,
+    sentence_pieces,
+    url_filter,
+)
 from adlift.sources.tables import read_table
 
 #: Site rules of the page crawl, and words that block any other site.
@@ -22,6 +33,11 @@ SITE_RULES = (
 )
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document the equal one that stays, the size of its group and a digest of the text."""
     return exact_dedup.exact_duplicates(read_table(spark, sf_dir, "documents"))
@@ -61,3 +77,25 @@ def found_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(line(base), 256).alias("base_sha256"),
         line(listed).alias("spans"),
     )
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequence and offset of every piece of every tokenised document."""
+    return packing.pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number and digest of every document's piece ids, and a digest of the text they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = sentence_pieces.encode_documents(read_table(spark, sf_dir, "documents"), model)
+    return sentence_pieces.decode_documents(encoded, model).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The component of near copies that every document belongs to, over three-word shingles."""
+    return near_dedup.near_duplicates(read_table(spark, sf_dir, "documents"), width=3, percent=85)
