@@ -182,7 +182,8 @@ def pack_documents(
                     sequences[group] = sequence[run] + ranks[group] - first[run]
                     offsets[group] = offset[run]
             columns = [batch.column(name) for name in given] + [pa.array(sequences), pa.array(offsets)]
-            columns += [batch.column("ids")] * with_ids
+            if with_ids:
+                columns.append(batch.column("ids"))
             yield pa.RecordBatch.from_arrays(columns, [*given, "sequence_id", "offset", *["ids"] * with_ids])
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
