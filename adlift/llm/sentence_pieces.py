@@ -22,7 +22,9 @@ from adlift.llm.text import whole_text
 SPACE = "▁"
 NO_RANK = np.iinfo(np.int64).max
 #: Words remembered by each Python worker before it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
+#: Characters whose words are held at once, unless a single text has more.
+BLOCK_CHARS = 1_000_000
 
 
 class PieceCodec:
@@ -134,6 +136,16 @@ class PieceCodec:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text with begin and end ids, as little-endian 32-bit integers."""
+        packed: list[bytes] = []
+        first = chars = 0
+        for i, text in enumerate(texts):
+            chars += len(text)
+            if chars >= BLOCK_CHARS or i == len(texts) - 1:
+                packed += self._encode_block(texts[first : i + 1])
+                first, chars = i + 1, 0
+        return packed
+
+    def _encode_block(self, texts: list[str]) -> list[bytes]:
         split = [self.words.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
