@@ -6,8 +6,9 @@ agreement, corrected for chance, estimates the similarity of candidates. What ma
 the threshold is confirmed on the full sets.
 
 A group of m near copies isn't compared pair by pair. Each band bucket first compares its
-members with one of them. Members that this joins need no comparison with each other, so
-only those left apart are compared with the rest of their bucket.
+members with one of them. Members that this joins need no comparison with each other.
+Those left apart are compared only with sets that share one of their rarest shingles,
+which is a necessary condition for similar sets and so loses no link.
 """
 
 from __future__ import annotations
@@ -160,6 +161,25 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return sized.where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """One row per node, root, apart and ``hash`` of the shingles that a similar set may not all lack.
+
+    A set of n shingles that has ``percent`` percent of a union in common with another shares at
+    least that part of its own. So the two share one of the n - ceil(n * percent / 100) + 1
+    rarest, in one order for all sets. Shingles of a single set come first and match nothing.
+    """
+    given = ["node", "root", "apart"]
+    held = sets.select(*given, F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
+    common = held.groupBy("hash").agg(F.count_distinct("node").alias("sets")).where("sets > 1")
+    shared = held.join(common.hint("merge"), "hash").groupBy(*given, "n").agg(
+        F.sort_array(F.collect_set(F.struct("sets", "hash"))).alias("shared")
+    )
+    alone = F.col("n") - F.size("shared")
+    length = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - alone
+    rarest = F.slice("shared", F.lit(1), F.greatest(length, F.lit(0)).cast("int"))
+    return shared.select(*given, F.explode(rarest).alias("item")).select(*given, "item.hash")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept, one row per input row.
 
@@ -207,24 +227,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     placed = materialize(
         members.join(root_of("node", "root"), "node", "left")
         .join(root_of("hub", "hub_root"), "hub", "left")
-        .join(signatures.hint("merge"), "node")
-        .select(
-            "band", "value", "node", "signature",
-            F.coalesce("root", "node").alias("root"),
-            F.coalesce("hub_root", "hub").alias("hub_root"),
-        )
-    )
-    apart = placed.where("root <> hub_root").select(
-        "band", "value", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("signature").alias("signature_a")
+        .select("band", "value", "node", F.coalesce("root", "node").alias("root"), F.coalesce("hub_root", "hub").alias("hub_root"))
     )
-    others = placed.select(
-        "band", "value", "hub_root", F.col("node").alias("b"), F.col("root").alias("root_b"),
-        F.col("signature").alias("signature_b"),
+    mixed = placed.where("root <> hub_root").select("band", "value").distinct()
+    open_nodes = (
+        placed.join(mixed.hint("merge"), ["band", "value"], "left_semi")
+        .groupBy("node", "root")
+        .agg(F.max(F.col("root") != F.col("hub_root")).alias("apart"))
     )
-    same_bucket = [apart["band"] == others["band"], apart["value"] == others["value"]]
-    once = (F.col("root_b") == F.col("hub_root")) | (F.col("a") < F.col("b"))
-    rest = apart.join(others.hint("merge"), [*same_bucket, F.col("root_a") != F.col("root_b"), once, near])
-    more = _confirmed(materialize(rest.select("a", "b").distinct()), full, percent)
+    rare = _rarest_shingles(full.join(materialize(open_nodes).hint("merge"), "node"), percent)
+    rare = materialize(rare.join(signatures.hint("merge"), "node"))
+    side = lambda rows, s: rows.select("hash", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "root", "apart", "signature")])
+    once = ~F.col("apart_b") | (F.col("node_a") < F.col("node_b"))
+    rest = side(rare.where("apart"), "a").join(side(rare, "b").hint("merge"), "hash").where((F.col("root_a") != F.col("root_b")) & once & near)
+    rest = rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    more = _confirmed(materialize(rest.distinct()), full, percent)
     roots = connected_components(links.unionByName(more))
 
     rooted = sets.select("node", "key", F.col("first.doc_id").alias("first_id")).join(
