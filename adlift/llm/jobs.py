@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from adlift.llm import (
     exact_dedup,
+    html_text,
     line_dedup,
     near_dedup,
     packing,
@@ -99,3 +100,9 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The component of near copies that every document belongs to, over three-word shingles."""
     return near_dedup.near_duplicates(read_table(spark, sf_dir, "documents"), width=3, percent=85)
+
+
+def extracted_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    texts = html_text.extract_main_text(read_table(spark, sf_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
