@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlift.llm.text import SPACES, whole_text
+from adlift.llm.text import SPACES, text_version, whole_text
 from adlift.session import materialize
 
 #: Bytes that the first level compares.
@@ -29,7 +29,7 @@ def _shared(rows: DataFrame, digits: list[str]) -> DataFrame:
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id, keep_id, group_size, kept and text_sha256, one row per input row.
+    """doc_id, keep_id, group_size, kept, text_sha256 and version (hash of the text), one row per input row.
 
     Texts are equal if they are identical after each run of white space became one space;
     a null text is empty. ``keep_id`` is the smallest doc_id of a group of equal texts.
@@ -39,8 +39,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     A very common text is counted where it is read, and its rows join with one group row.
     """
     text = F.regexp_replace(whole_text(), SPACES, " ")
-    read = docs.select("doc_id", text.alias("text")).select(
+    read = docs.select("doc_id", text_version(), text.alias("text")).select(
         "doc_id",
+        "version",
         F.sha2("text", 256).alias("text_sha256"),
         F.octet_length("text").alias("size"),
         F.encode("text", "UTF-8").alias("bytes"),
@@ -53,6 +54,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         first.join(groups.hint("merge"), ["size", "digit"], "left").select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
+            "version",
             "text_sha256",
             "size",
             "group",
@@ -87,10 +89,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         "row", "group_size", F.col("keeper.doc_id").alias("keep_id"), (F.col("keeper.row") == F.col("row")).alias("kept")
     )
     alone = F.col("group_size").isNull()
-    return rows.select("row", "doc_id", "text_sha256").join(found.hint("merge"), "row", "left").select(
+    return rows.select("row", "doc_id", "version", "text_sha256").join(found.hint("merge"), "row", "left").select(
         "doc_id",
         F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         F.coalesce("kept", F.lit(True)).alias("kept"),
         "text_sha256",
+        "version",
     )

@@ -41,7 +41,7 @@ def tokenizer_file(name: str) -> str:
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document the equal one that stays, the size of its group and a digest of the text."""
-    return exact_dedup.exact_duplicates(read_table(spark, sf_dir, "documents"))
+    return exact_dedup.exact_duplicates(read_table(spark, sf_dir, "documents")).drop("version")
 
 
 def filtered_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The component of near copies that every document belongs to, over three-word shingles."""
-    return near_dedup.near_duplicates(read_table(spark, sf_dir, "documents"), width=3, percent=85)
+    return near_dedup.near_duplicates(read_table(spark, sf_dir, "documents"), width=3, percent=85).drop("version")
 
 
 def extracted_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,17 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlift.llm.text import SPACE_CHARS, ascii_lower, whole_text
+from adlift.llm.text import SPACE_CHARS, ascii_lower, text_version, whole_text
 from adlift.session import materialize
 
 MIN_LINE_CHARS = 10
 
 
-def _version() -> Column:
-    """Tells rows apart that share a doc_id but not a text."""
-    return F.xxhash64(whole_text()).alias("version")
-
-
 def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_LINE_CHARS) -> DataFrame:
     """doc_id, version (hash of the text) and ``keep``: the 64-line words of the keep bitmap
     that drop a line, as structs of word number and bits. Words left out keep all lines.
@@ -30,7 +25,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_LINE_CHARS) -> DataFrame:
     doc_id. Documents that lose nothing have no row.
     """
     lines = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", _version(), F.posexplode(F.split(whole_text(), "\n", -1)).alias("position", "line")
+        "doc_id", text_version(), F.posexplode(F.split(whole_text(), "\n", -1)).alias("position", "line")
     )
     key = ascii_lower(F.btrim("line", F.lit(SPACE_CHARS)))
     # Two hashes of different families, 96 bits in all, stand for the line.
@@ -65,7 +60,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_LINE_CHARS) -> Dat
     claim any. Repeated rows of one document are that document and lose the same lines.
     Other columns are ignored.
     """
-    texts = docs.select("doc_id", _version(), whole_text().alias("text"))
+    texts = docs.select("doc_id", text_version(), whole_text().alias("text"))
     marked = texts.join(keep_bitmaps(docs, min_chars).hint("merge"), ["doc_id", "version"], "left")
     bits = F.map_from_entries("keep")
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlift.llm.components import connected_components
-from adlift.llm.text import whole_text
+from adlift.llm.text import text_version, whole_text
 from adlift.session import materialize
 
 #: A pair of similarity 0.85 shares no band with probability 4e-7, one of 0.8 with 5e-5.
@@ -111,7 +111,7 @@ def signed_documents(docs: DataFrame, width: int) -> DataFrame:
                 ["doc_id", "version", "n_shingles", "key", "bands", "signature"],
             )
 
-    read = docs.select(F.col("doc_id").cast("long"), F.xxhash64(whole_text()), whole_text().cast("binary"))
+    read = docs.select(F.col("doc_id").cast("long"), text_version(), whole_text().cast("binary"))
     return read.mapInArrow(
         sign, "doc_id long, version long, n_shingles long, key binary, bands array<long>, signature array<long>"
     )
@@ -181,7 +181,7 @@ def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept, one row per input row.
+    """doc_id, n_shingles, component_id, version (hash of the text) and kept, one row per input row.
 
     Documents are linked if their sets of ``width``-word shingles have at least ``percent``
     percent of their union in common. ``component_id`` is the smallest doc_id that links
@@ -250,8 +250,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     rooted = materialize(rooted)
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = materialize(rooted.join(smallest.hint("merge"), "root").select("key", "component_id"))
-    return signed.select("doc_id", "n_shingles", "key").join(components.hint("merge"), "key", "left").select(
+    return signed.select("doc_id", "n_shingles", "key", "version").join(components.hint("merge"), "key", "left").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        "version",
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -49,10 +49,9 @@ def _repeated_words(hashes: Column) -> Column:
 
 
 def document_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id and the counts that quality rules use, one row per input row.
+    """``document``, the input row as a struct, and the counts that quality rules use.
 
     A null text has no words. Repeated rows and null doc_ids stay as they are.
-    Other columns are ignored.
     """
     text = whole_text()
     only = lambda chars: F.length(F.regexp_replace("text", f"[^{chars}]+", "")).cast("long")
@@ -70,15 +69,15 @@ def document_statistics(docs: DataFrame) -> DataFrame:
         (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
     )
     return (
-        docs.select("doc_id", text.alias("text"))
+        docs.select(F.struct(*docs.columns).alias("document"), text.alias("text"))
         .select(
-            "doc_id",
+            "document",
             bind(words(F.col("text")), found).alias("words"),
             bind(lines, repeated).alias("lines"),
             only("#*$%&|<>").alias("n_symbols"),
             only("!?").alias("n_shouted"),
         )
-        .select("doc_id", "words.*", "lines.*", "n_symbols", "n_shouted")
+        .select("document", "words.*", "lines.*", "n_symbols", "n_shouted")
     )
 
 
@@ -177,7 +176,7 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_labelled: int =
         .limit(max_labelled)
     )
     known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    statistics = document_statistics(known).select("doc_id", *[F.expr(e).alias(f) for f, e in FEATURES.items()])
+    statistics = document_statistics(known.select("doc_id", "text")).select("document.doc_id", *[F.expr(e).alias(f) for f, e in FEATURES.items()])
     once = statistics.groupBy("doc_id").agg(*[F.max(f).alias(f) for f in FEATURES])
     rows = once.join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").collect()
     return learn_rules([(r["low"], {f: r[f] for f in FEATURES}) for r in rows])
@@ -195,15 +194,22 @@ def first_rule(rules: list[Rule]) -> Column:
 
 
 def judge_quality(docs: DataFrame, rules: list[Rule], min_words: int = 10, max_repeat_percent: int = 20) -> DataFrame:
-    """The statistics of each row with base_failed, the rule that rejects it and ``kept``.
+    """doc_id and the statistics of each row, with base_failed, the rule that rejects it and ``kept``.
 
     ``base_failed`` marks texts under ``min_words`` words or with more than
     ``max_repeat_percent`` percent of their words in repeated windows, whatever was learned.
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return (
-        document_statistics(docs)
+        document_statistics(docs.select("doc_id", "text"))
+        .select("document.doc_id", "*")
+        .drop("document")
         .withColumn("base_failed", failed)
         .withColumn("rule", first_rule(rules))
         .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
     )
+
+
+def keep_good_documents(docs: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The rows of ``docs`` that no learned rule rejects, with all their columns."""
+    return document_statistics(docs).where(first_rule(rules).isNull()).select("document.*")

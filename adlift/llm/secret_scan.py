@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlift.llm.text import bind, whole_text
+from adlift.llm.text import bind, text_version, whole_text
 
 MASK = "[secret removed]"
 
@@ -95,11 +95,6 @@ def trigram_query(rule: SecretRule) -> TrigramQuery | None:
     return min(found, key=len, default=None)
 
 
-def _version() -> Column:
-    """Tells rows apart that share a doc_id but not a text."""
-    return F.xxhash64(whole_text()).alias("version")
-
-
 def trigram_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """Postings (trigram, doc_id, version) of the given trigrams, letter case ignored.
 
@@ -108,7 +103,7 @@ def trigram_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """
     lower = F.lower(whole_text())
     held = bind(lower, lambda t: F.array_compact(F.array(*[F.when(F.contains(t, F.lit(g)), g) for g in trigrams])))
-    return docs.select("doc_id", _version(), F.explode(held).alias("trigram"))
+    return docs.select("doc_id", text_version(), F.explode(held).alias("trigram"))
 
 
 def candidate_rules(docs: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:

@@ -20,6 +20,11 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def text_version() -> Column:
+    """A hash of the text. It tells rows apart that share a doc_id but not a text."""
+    return F.xxhash64(whole_text()).alias("version")
+
+
 def ascii_lower(text: Column) -> Column:
     """A-Z lower-cased, all other letters left alone.
 
