@@ -225,7 +225,7 @@ def template_texts(pages: DataFrame, min_pages: int = 3, min_share: float = 0.6)
     texts = outlines.join(materialize(aligned).hint("merge"), ["host", "tree"]).select(
         "host", "host_pages", "page", "aligned", F.explode("shown").alias("block")
     )
-    placed = texts.select("host", "host_pages", "page", F.col("block.text").alias("text"), F.expr("aligned[block.place]").alias("place"))
+    placed = texts.select("host", "host_pages", "page", F.col("block.text").alias("text"), F.expr("get(aligned, block.place)").alias("place"))
     fixed = (
         placed.where("place >= 0")
         .groupBy("host", "host_pages", "place", "text")
