@@ -23,10 +23,9 @@ def variant_label(debug: Column) -> Column:
 
 
 def test_key(debug: Column) -> Column:
-    """Trimmed text before the last '/'; NULL without a '/', when the tag ends
-    with '/', or when that text holds a line break (the tag pattern's '.' does
-    not cross one)."""
+    """Trimmed text before the last '/'; NULL without a '/' or when the tag ends
+    with '/'."""
     raw = _raw_label(debug)
     key = F.substring(debug, F.lit(1), F.length(debug) - F.length(raw) - 1)
-    ok = (F.instr(debug, "/") > 0) & (raw != "") & (F.instr(key, "\n") == 0)
+    ok = (F.instr(debug, "/") > 0) & (raw != "")
     return unicode_trim(F.when(ok, key))

@@ -15,8 +15,16 @@ from pyspark.sql.window import Window
 
 from adlift.functions.text import unicode_trim
 
-# Chi-square quantiles at 0.999 (p = 0.001) for 1 to 10 degrees of freedom.
-CHI_SQUARE_999 = (10.828, 13.816, 16.266, 18.467, 20.515, 22.458, 24.322, 26.124, 27.877, 29.588)
+NORMAL_999 = 3.090232306167813  # one-sided 99.9% normal quantile
+
+
+def chi_square_999(freedom: Column) -> Column:
+    """The 0.999 chi-square quantile for any degrees of freedom, by Wilson and Hilferty's cube.
+
+    It is at most 3% too high, for one degree, and closer for more.
+    """
+    spread = F.lit(2.0) / (F.lit(9.0) * freedom)
+    return freedom * F.pow(1 - spread + NORMAL_999 * F.sqrt(spread), F.lit(3.0))
 
 
 def _segments(debug: Column) -> Column:
@@ -43,10 +51,13 @@ def tag_arms(facts: DataFrame) -> DataFrame:
     )
 
 
-def sample_ratio_check(facts: DataFrame) -> DataFrame:
+def sample_ratio_check(facts: DataFrame, min_gap: float = 0.01) -> DataFrame:
     """One row per arm of each test with two or more arms: observed and expected
     impression shares, the test's chi-square statistic and whether it exceeds
-    the 0.999 quantile for (arms - 1) degrees of freedom."""
+    the 0.999 quantile for (arms - 1) degrees of freedom.
+
+    Chi-square grows with the impressions. So a ``mismatch`` also needs an arm whose
+    share is at least ``min_gap`` away from the expected one."""
     arms = tag_arms(facts).withColumn("imps", F.coalesce(F.col("imps"), F.lit(0)))
     test = Window.partitionBy("report_type", "test_name")
     total = F.sum("imps").over(test)
@@ -57,10 +68,10 @@ def sample_ratio_check(facts: DataFrame) -> DataFrame:
         .withColumn("expected_share", F.col("weight") / F.sum("weight").over(test))
         .withColumn("_term", F.try_divide((F.col("imps") - expected) ** 2, expected))
         .withColumn("chi_square", F.sum("_term").over(test))
+        .withColumn("_gap", F.max(F.abs(F.col("share") - F.col("expected_share"))).over(test))
     )
-    critical = F.element_at(F.array(*[F.lit(v) for v in CHI_SQUARE_999]), (F.col("arms") - 1).cast("int"))
     return scored.filter(F.col("arms") >= 2).select(
         "report_type", "test_name", "variant_label", "weight", "imps", "rows", "share", "expected_share",
         "chi_square", "arms",
-        F.when(F.col("arms") - 1 <= len(CHI_SQUARE_999), F.col("chi_square") > critical).alias("mismatch"),
+        ((F.col("chi_square") > chi_square_999(F.col("arms") - 1)) & (F.col("_gap") >= min_gap)).alias("mismatch"),
     )

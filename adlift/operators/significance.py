@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlift.operators import comparison as cmp
@@ -24,6 +24,7 @@ from adlift.schemas import MIN_IMPS
 from adlift.session import materialize
 
 MEASURES = ("ctr", "rpm", "cpm")
+ROUNDING = 1e-12  # relative error of a sum of doubles that counts as equality
 Z_95 = 1.959963984540054  # two-sided 95% normal quantile
 
 
@@ -34,6 +35,11 @@ def spelling_moments(facts: DataFrame) -> DataFrame:
     return materialize(parsed.groupBy(*cmp.SPELLING).agg(*cmp.partial_measures(), *squares))
 
 
+def _centred(squares: Column, of_mean: Column) -> Column:
+    """The sum of squares around the mean; a difference that is only rounding is 0."""
+    return F.when(squares - of_mean > squares * ROUNDING, squares - of_mean).when(squares.isNotNull(), 0.0)
+
+
 def delta_confidence_intervals(facts: DataFrame, z: float = Z_95, min_imps: int = MIN_IMPS) -> DataFrame:
     """One row per compared test and measure: arm sizes and means, the change in
     percent of the default mean and its confidence interval, and whether the
@@ -49,7 +55,7 @@ def delta_confidence_intervals(facts: DataFrame, z: float = Z_95, min_imps: int
         per_measure.append(arms.select(
             *cmp.TEST, "variant_label", F.lit(m).alias("metric"), n.alias("n"),
             F.try_divide(s, n).alias("mean"),
-            F.try_divide(sq - F.try_divide(s * s, n), n - 1).alias("var"),
+            F.try_divide(_centred(sq, F.try_divide(s * s, n)), n - 1).alias("var"),
         ))
     rows = reduce(DataFrame.unionByName, per_measure)
     label = F.col("variant_label")
@@ -69,8 +75,11 @@ def delta_confidence_intervals(facts: DataFrame, z: float = Z_95, min_imps: int
         return F.try_divide(x, F.col("default_mean")) * F.lit(100.0)
 
     low, high = diff - F.lit(z) * se, diff + F.lit(z) * se
+    real = F.abs(diff) > F.lit(ROUNDING) * F.abs(F.col("default_mean"))
     return paired.select(
         *cmp.TEST, "metric", "default_rows", "active_rows", "default_mean", "active_mean",
-        pct(diff).alias("delta_pct"), pct(low).alias("ci_low_pct"), pct(high).alias("ci_high_pct"),
-        ((low > 0) | (high < 0)).alias("excludes_zero"),
+        pct(diff).alias("delta_pct"),
+        F.when(F.col("default_mean") < 0, pct(high)).otherwise(pct(low)).alias("ci_low_pct"),
+        F.when(F.col("default_mean") < 0, pct(low)).otherwise(pct(high)).alias("ci_high_pct"),
+        (real & ((low > 0) | (high < 0))).alias("excludes_zero"),
     )

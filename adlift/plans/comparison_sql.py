@@ -20,15 +20,20 @@ SELECT ingest_timestamp, 'Content', date, debug, site, size, format,
        imps, clicks, ctr, rpm, cpm, revenue FROM content_report
 """
 
+# The tag's last slash parts key and label. Without a slash all of it is the label, and a
+# tag that ends in a slash has neither.
 ALL_PARSED_FACTS_SQL = f"""
-SELECT *,
-  regexp_replace(CASE WHEN regexp_matches(debug, '^([^\\n]*)/[^/]+$')
-                      THEN regexp_extract(debug, '^([^\\n]*)/[^/]+$', 1) END,
-                 '^{_WS}+|{_WS}+$', '', 'g') AS test_key,
-  regexp_replace(CASE WHEN regexp_matches(debug, '[^/]+$')
-                      THEN regexp_extract(debug, '[^/]+$', 0) END,
-                 '^{_WS}+|{_WS}+$', '', 'g') AS variant_label
-FROM ({TAGGED_FACTS_SQL}) f
+WITH cut AS (
+  SELECT *, string_split(debug, '/') AS pieces FROM ({TAGGED_FACTS_SQL}) f
+), named AS (
+  SELECT * EXCLUDE (pieces), nullif(pieces[-1], '') AS last_piece,
+         CASE WHEN len(pieces) > 1 AND pieces[-1] <> '' THEN array_to_string(pieces[:-2], '/') END AS other_pieces
+  FROM cut
+)
+SELECT * EXCLUDE (last_piece, other_pieces),
+  regexp_replace(other_pieces, '^{_WS}+|{_WS}+$', '', 'g') AS test_key,
+  regexp_replace(last_piece, '^{_WS}+|{_WS}+$', '', 'g') AS variant_label
+FROM named
 """
 
 PARSED_FACTS_SQL = f"SELECT * FROM ({ALL_PARSED_FACTS_SQL}) a WHERE debug IS NOT NULL"

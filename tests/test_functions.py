@@ -19,7 +19,7 @@ TAGS = [
     ("a/ ", "a", ""),
     ("x /\tdefault　", "x", "default"),
     ("ABT/x/50/default", "ABT/x/50", "default"),
-    ("two\nlines/active", None, "active"),
+    ("two\nlines/active", "two\nlines", "active"),
     ("", None, None),
 ]
 
