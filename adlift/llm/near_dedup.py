@@ -162,22 +162,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """One row per node, root, apart and ``hash`` of the shingles that a similar set may not all lack.
+    """One row per node, root, apart, n and ``hash`` of the shingles that a similar set may not all lack.
 
     A set of n shingles that has ``percent`` percent of a union in common with another shares at
     least that part of its own. So the two share one of the n - ceil(n * percent / 100) + 1
     rarest, in one order for all sets. Shingles of a single set come first and match nothing.
+    ``left`` counts the set's shingles from this one on in that order.
     """
-    given = ["node", "root", "apart"]
-    held = sets.select(*given, F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
+    given = ["node", "root", "apart", "n"]
+    held = sets.select(*given[:3], F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
     common = held.groupBy("hash").agg(F.count_distinct("node").alias("sets")).where("sets > 1")
-    shared = held.join(common.hint("merge"), "hash").groupBy(*given, "n").agg(
+    shared = held.join(common.hint("merge"), "hash").groupBy(*given).agg(
         F.sort_array(F.collect_set(F.struct("sets", "hash"))).alias("shared")
     )
     alone = F.col("n") - F.size("shared")
     length = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - alone
     rarest = F.slice("shared", F.lit(1), F.greatest(length, F.lit(0)).cast("int"))
-    return shared.select(*given, F.explode(rarest).alias("item")).select(*given, "item.hash")
+    listed = shared.select(*given, F.size("shared").alias("size"), F.posexplode(rarest).alias("place", "item"))
+    return listed.select(*given, (F.col("size") - F.col("place")).alias("left"), "item.hash")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -237,9 +239,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     rare = _rarest_shingles(full.join(materialize(open_nodes).hint("merge"), "node"), percent)
     rare = materialize(rare.join(signatures.hint("merge"), "node"))
-    side = lambda rows, s: rows.select("hash", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "root", "apart", "signature")])
+    side = lambda rows, s: rows.select("hash", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "root", "apart", "n", "left", "signature")])
     once = ~F.col("apart_b") | (F.col("node_a") < F.col("node_b"))
-    rest = side(rare.where("apart"), "a").join(side(rare, "b").hint("merge"), "hash").where((F.col("root_a") != F.col("root_b")) & once & near)
+    # At the first shingle that two sets share, all they share is still to come in both.
+    enough = (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("n_a") + F.col("n_b"))
+    wanted_pair = (F.col("root_a") != F.col("root_b")) & once & enough & near
+    rest = side(rare.where("apart"), "a").join(side(rare, "b").hint("merge"), "hash").where(wanted_pair)
     rest = rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     more = _confirmed(materialize(rest.distinct()), full, percent)
     roots = connected_components(links.unionByName(more))
