@@ -111,27 +111,30 @@ def cumulative_stats(facts: DataFrame) -> DataFrame:
 
     Rows are first reduced to one row per spelling and day, running totals are
     taken over each spelling's days, and each total is carried forward to every
-    report date up to the spelling's next day with rows.
+    report date up to the spelling's next day with rows. Days without any row
+    are never made, so one far-off date costs one more report date.
     """
     dated = facts.filter(F.col("date").isNotNull())
-    daily = cmp.spelling_stats(cmp.parse_variant_tag(dated), by=["date"])
+    # Numbered in one task: one row per report date cannot outgrow the calendar.
+    dates = materialize(
+        dated.select("date").distinct().withColumn("_day", F.row_number().over(Window.orderBy("date")))
+    )
+    daily = cmp.spelling_stats(cmp.parse_variant_tag(dated), by=["date"]).join(dates, "date")
     spelling = Window.partitionBy(*cmp.SPELLING).orderBy("date")
     running = spelling.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = ["n", "sum_imps", "sum_clicks", "sum_revenue", "sum_ctr", "n_ctr", "sum_rpm", "n_rpm", "sum_cpm", "n_cpm"]
     cum = daily.select(
         *cmp.SPELLING,
-        "date",
+        "_day",
         *[F.sum(c).over(running).alias(c) for c in sums],
         F.max("peak_imps").over(running).alias("peak_imps"),
         F.min("first_seen").over(running).alias("first_seen"),
         F.max("last_seen").over(running).alias("last_seen"),
-        F.lead("date").over(spelling).alias("_next"),
+        F.lead("_day").over(spelling).alias("_next"),
     )
-    dates = dated.select(F.col("date").alias("as_of_date")).distinct()
-    last_date = dated.select(F.max("date")).scalar()
-    until = F.coalesce(F.date_sub(F.col("_next"), 1), last_date)
-    carried = cum.withColumn("as_of_date", F.explode(F.sequence(F.col("date"), until))).drop("date", "_next")
-    return carried.join(dates, "as_of_date", "inner")
+    until = F.coalesce(F.col("_next") - 1, dates.select(F.max("_day")).scalar())
+    carried = cum.withColumn("_on", F.explode(F.sequence(F.col("_day"), until))).drop("_day", "_next")
+    return carried.join(dates.select(F.col("_day").alias("_on"), F.col("date").alias("as_of_date")), "_on").drop("_on")
 
 
 def cumulative_test_deltas(facts: DataFrame, min_imps: int = MIN_IMPS) -> DataFrame:

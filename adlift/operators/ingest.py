@@ -61,7 +61,8 @@ def candidate_outcomes(parts: DataFrame, attachment_rows: DataFrame) -> tuple[Da
 
     Export repeats of a part count once. status is extract_report_csv's
     status, or 'error' when the payload is missing or not base64; error names
-    the failing stage (payload or archive). The parts, their decoded payloads
+    the failing stage (payload or archive), and arrived tells whether there is a
+    payload at all. The parts, their decoded payloads
     and the extracted CSVs are each written once, so the attachment table is
     scanned once and every archive is inflated once.
     """
@@ -77,8 +78,8 @@ def candidate_outcomes(parts: DataFrame, attachment_rows: DataFrame) -> tuple[Da
     failed_read = F.col("_read").isNull() | (F.col("_read") == "error")
     status = F.when(failed_read, "error").otherwise(F.col("_extract"))
     error = F.when(failed_read, "payload").when(F.col("_extract") == "error", "archive")
-    candidates = joined.withColumn("status", status).withColumn("error", error).drop("_read", "_extract")
-    return candidates, extracted
+    candidates = joined.withColumns({"status": status, "error": error, "arrived": F.col("_read").isNotNull()})
+    return candidates.drop("_read", "_extract"), extracted
 
 
 def first_report_per_thread(candidates: DataFrame) -> DataFrame:
@@ -116,25 +117,23 @@ def isolate_failed_threads(chosen: DataFrame, layout: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class MailRun:
-    """One mailbox run: the threads, their chosen reports and the parsed files."""
+class SelectedReports:
+    """The threads of a mailbox run, their report parts, the extracted CSVs and the chosen reports."""
 
     threads: DataFrame
     candidates: DataFrame
+    extracted: DataFrame
     chosen: DataFrame
-    isolated: DataFrame
-    parsed: ParsedReports
-    loaded_files: DataFrame
 
 
-def mail_run(messages: DataFrame, attachment_rows: DataFrame, sender: str, as_of: str | None,
-             lookback_days: int | None = 2, max_threads: int | None = 10, per_thread: bool = True,
-             fold_case: bool = False, min_imps: int = MIN_IMPS, exclude: DataFrame | None = None) -> MailRun:
-    """Selects the run's threads and reports and parses them.
+def select_reports(messages: DataFrame, attachment_rows: DataFrame, sender: str, as_of: str | None,
+                   lookback_days: int | None = 2, max_threads: int | None = 10, per_thread: bool = True,
+                   exclude: DataFrame | None = None) -> SelectedReports:
+    """Selects a run's threads and reports without parsing any.
 
-    With ``per_thread`` off, every classified report part of the threads loads
-    (each distinct attachment once) instead of the first report per thread.
-    ``exclude`` lists file ids loaded before, which are left out.
+    With ``per_thread`` off, every classified report part of the threads is
+    chosen (each distinct attachment once) instead of the first report per thread.
+    ``exclude`` lists file ids loaded before, whose payloads are not read again.
     """
     matches = mailbox.filter_report_messages(messages, sender, as_of, lookback_days)
     # Without a cap every matching thread is selected and no rank is needed.
@@ -142,6 +141,9 @@ def mail_run(messages: DataFrame, attachment_rows: DataFrame, sender: str, as_of
                else mailbox.matched_threads(matches))
     expanded = mailbox.expand_threads(messages, threads)
     parts = mailbox.classify_report_type(mailbox.list_report_attachments(expanded))
+    if exclude is not None:
+        parts = parts.withColumn("file_id", payloads.file_id(F.col("message_id"), F.col("attachment_id"))).join(
+            exclude.select("file_id"), "file_id", "left_anti")
     candidates, extracted = candidate_outcomes(parts, attachment_rows)
     if per_thread:
         chosen = first_report_per_thread(candidates)
@@ -151,11 +153,30 @@ def mail_run(messages: DataFrame, attachment_rows: DataFrame, sender: str, as_of
                            "status", "error")).alias("c")
         ).select("c.thread_id", "file_id", "c.message_id", "c.filename", "c.report_type", "c.status",
                  "c.error", "c.position", "c.part_no")
-    if exclude is not None:
-        chosen = chosen.join(exclude.select("file_id"), "file_id", "left_anti")
-    csvs = report_csvs(extracted).join(chosen.filter(F.col("status") == "ok").select("file_id"), "file_id",
-                                       "left_semi")
+    return SelectedReports(threads, candidates, extracted, chosen)
+
+
+@dataclass(frozen=True)
+class MailRun:
+    """One mailbox run: the threads, their chosen reports and the parsed files."""
+
+    threads: DataFrame
+    candidates: DataFrame
+    chosen: DataFrame
+    isolated: DataFrame
+    parsed: ParsedReports
+    loaded_files: DataFrame
+
+
+def mail_run(messages: DataFrame, attachment_rows: DataFrame, sender: str, as_of: str | None,
+             lookback_days: int | None = 2, max_threads: int | None = 10, per_thread: bool = True,
+             fold_case: bool = False, min_imps: int = MIN_IMPS, exclude: DataFrame | None = None) -> MailRun:
+    """Selects the run's threads and reports (see ``select_reports``) and parses them."""
+    selected = select_reports(messages, attachment_rows, sender, as_of, lookback_days, max_threads, per_thread, exclude)
+    chosen = selected.chosen
+    csvs = report_csvs(selected.extracted).join(chosen.filter(F.col("status") == "ok").select("file_id"), "file_id",
+                                                "left_semi")
     parsed = parse_reports(csvs, fold_case, min_imps)
     isolated = isolate_failed_threads(chosen, parsed.layout)
     loaded = isolated.filter(F.col("outcome") == "ok")
-    return MailRun(threads, candidates, chosen, isolated, parsed, loaded)
+    return MailRun(selected.threads, selected.candidates, chosen, isolated, parsed, loaded)

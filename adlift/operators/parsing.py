@@ -111,7 +111,12 @@ def parsed_records(records: DataFrame) -> DataFrame:
 
 
 def file_layout(parsed: DataFrame, info: DataFrame) -> DataFrame:
-    """Per file: whether its CSV is broken, its header record's cells, record count."""
+    """Per file: whether its CSV is broken, its header record's cells, record count.
+
+    A file with an unclosed quote has no records, but a header line that is well
+    formed in itself still gives its names.
+    """
+    header_cells = F.when(F.col("unclosed_quote") & is_well_formed(F.col("header")), record_cells(F.col("header")))
     per_file = parsed.groupBy("file_id").agg(
         F.count_if(~F.col("well_formed")).alias("_bad"),
         F.min(F.struct("line_no", "cells")).alias("_head"),
@@ -121,7 +126,7 @@ def file_layout(parsed: DataFrame, info: DataFrame) -> DataFrame:
         "file_id", "found", "header_line_no", "header",
         (F.col("unclosed_quote") | (F.coalesce(F.col("_bad"), F.lit(0)) > 0)).alias("csv_error"),
         F.col("_head.line_no").alias("header_record_line_no"),
-        F.col("_head.cells").alias("names"),
+        F.coalesce(F.col("_head.cells"), header_cells).alias("names"),
         F.greatest(F.coalesce(F.col("_records"), F.lit(0)) - 1, F.lit(0)).alias("total_rows"),
     )
 

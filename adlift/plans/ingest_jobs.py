@@ -71,6 +71,12 @@ def new_target(spark: SparkSession, purpose: str) -> RunOutputs:
     return RunOutputs(database, folder)
 
 
+def lasting_target(spark: SparkSession, database: str, folder: str) -> RunOutputs:
+    """Report tables that stay: created by the first run, and appended to by every later one."""
+    sinks.layout_report_tables(spark, database, f"{folder}/tables")
+    return RunOutputs(database, folder)
+
+
 def load_files(parsed: ingest.ParsedReports, files: DataFrame, ingest_ts: Column,
                write_facts: Callable[[DataFrame], None], quarantine: str, stats_path: str,
                mode: str = "append") -> DataFrame:
@@ -94,7 +100,11 @@ def catalog_writer(target: RunOutputs) -> Callable[[DataFrame], None]:
 
 
 def run_summary(stats: DataFrame, loaded: DataFrame, threads: DataFrame | None, run_ts: str) -> DataFrame:
-    """Zero or one row: the JSON event listing the run's reports, in thread rank order."""
+    """JSON events that list a run's reports.
+
+    With ``threads``, which a capped run has, one event lists all reports in
+    thread rank order, or there is none. Runs without a cap write an event per report.
+    """
     results = stats.drop("message_id", "filename", "report_type").join(
         loaded.select("file_id", "thread_id", "message_id", "filename", "report_type"), "file_id")
     if threads is not None:
@@ -108,8 +118,7 @@ def run_summary(stats: DataFrame, loaded: DataFrame, threads: DataFrame | None,
         F.col("rejected_rows").alias("rejectedRows"),
     )
     stamp = run_timestamp(run_ts).strftime("%Y-%m-%dT%H:%M:%S.") + f"{run_timestamp(run_ts).microsecond // 1000:03d}Z"
-    # One event per run: the list holds one entry per loaded report (at most the thread cap).
-    ordered = results.groupBy().agg(
+    ordered = results.groupBy(*([] if threads is not None else ["file_id"])).agg(
         F.array_sort(F.collect_list(F.struct(F.col("rank"), F.col("file_id"), entry.alias("e")))).alias("_r")
     )
     payload = F.to_json(F.struct(F.transform("_r", lambda x: x["e"]).alias("results"), F.lit(stamp).alias("timestamp")))
@@ -118,23 +127,27 @@ def run_summary(stats: DataFrame, loaded: DataFrame, threads: DataFrame | None,
 
 def _mail_ingest(spark: SparkSession, base: str, purpose: str, sender: str, as_of: str | None,
                  lookback_days: int | None, max_threads: int | None, per_thread: bool, fold_case: bool,
-                 min_imps: int, ingest_ts: str) -> tuple[DataFrame, RunOutputs]:
+                 min_imps: int, ingest_ts: str, target: RunOutputs | None = None) -> tuple[DataFrame, RunOutputs]:
     run = ingest.mail_run(read_messages(spark, base), read_attachment_payloads(spark, base), sender, as_of,
                           lookback_days, max_threads, per_thread, fold_case, min_imps)
     loaded = materialize(run.loaded_files)
-    target = new_target(spark, purpose)
-    stats = load_files(run.parsed, loaded, ts_literal(ingest_ts), catalog_writer(target), target.quarantine,
-                       target.stats)
+    target = target or new_target(spark, purpose)
+    # Statistics of this run alone: a lasting target also holds those of earlier runs.
+    run_stats = f"{target.stats}/run={uuid.uuid4().hex}"
+    stats = load_files(run.parsed, loaded, ts_literal(ingest_ts), catalog_writer(target), target.quarantine, run_stats)
     sinks.append_table(run_summary(stats, loaded, run.threads if per_thread else None, ingest_ts), target.outbox)
     return sinks.read_written_facts(spark, target.database), target
 
 
 def ingest_reports(spark: SparkSession, base: str, sender: str = DEFAULT_SENDER, as_of: str = AS_OF,
                    lookback_days: int = 2, max_threads: int = 10, min_imps: int = MIN_IMPS,
-                   ingest_ts: str = INGEST_TS) -> DataFrame:
-    """One mailbox run: newest threads, first report of each, parsed and loaded."""
+                   ingest_ts: str = INGEST_TS, target: RunOutputs | None = None) -> DataFrame:
+    """One mailbox run: newest threads, first report of each, parsed and loaded.
+
+    Returns all rows of the tables it appended to: those of ``target``, or new ones.
+    """
     facts, _ = _mail_ingest(spark, base, "ingest", sender, as_of, lookback_days, max_threads, True, False,
-                            min_imps, ingest_ts)
+                            min_imps, ingest_ts, target)
     return facts
 
 

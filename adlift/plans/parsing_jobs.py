@@ -25,7 +25,7 @@ def split_report_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def locate_header(spark: SparkSession, base: str) -> DataFrame:
-    return parsing.locate_header(_parsed(spark, base).info)
+    return parsing.locate_header(parsing.header_info(split_report_lines(spark, base)))
 
 
 def bind_columns(spark: SparkSession, base: str, fold_case: bool = False) -> DataFrame:

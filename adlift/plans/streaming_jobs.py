@@ -24,7 +24,8 @@ def table_glob(base: str, name: str) -> str:
 def incremental_ingest(spark: SparkSession, base: str) -> DataFrame:
     folder = fresh_dir(spark, "incremental-mail")
     query = incremental.start_mail_stream(spark, table_glob(base, "mail_messages"),
-                                          read_attachment_payloads(spark, base), folder, f"{folder}/_checkpoint")
+                                          lambda: read_attachment_payloads(spark, base), folder,
+                                          f"{folder}/_checkpoint")
     query.awaitTermination()
     return incremental.read_batch_facts(spark, folder)
 
@@ -32,7 +33,8 @@ def incremental_ingest(spark: SparkSession, base: str) -> DataFrame:
 def streaming_run_summaries(spark: SparkSession, base: str) -> DataFrame:
     folder = fresh_dir(spark, "incremental-mail")
     query = incremental.start_mail_stream(spark, table_glob(base, "mail_messages"),
-                                          read_attachment_payloads(spark, base), folder, f"{folder}/_checkpoint")
+                                          lambda: read_attachment_payloads(spark, base), folder,
+                                          f"{folder}/_checkpoint")
     query.awaitTermination()
     return incremental.read_stream_summaries(spark, folder)
 

@@ -16,6 +16,7 @@ the ledger keeps that from loading anything twice.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -87,9 +88,14 @@ STATS_SCHEMA = ("file_id string, message_id string, filename string, report_type
                 "inserted_rows long, skipped_rows long, rejected_rows long, qualified_variants array<string>")
 
 
-def mail_batch_loader(spark: SparkSession, attachment_rows: DataFrame, folder: str,
+def mail_batch_loader(spark: SparkSession, read_payloads: Callable[[], DataFrame], folder: str,
                       sender: str = DEFAULT_SENDER, min_imps: int = MIN_IMPS):
-    """The ``foreachBatch`` function of the incremental mailbox load."""
+    """The ``foreachBatch`` function of the incremental mailbox load.
+
+    ``read_payloads`` is called in every batch, so that payload files exported
+    since the last one are seen. A report whose payload is still missing stays
+    out of the ledger and loads with the first batch after its payload arrives.
+    """
     folders = BatchFolders(folder)
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -97,21 +103,21 @@ def mail_batch_loader(spark: SparkSession, attachment_rows: DataFrame, folder: s
         batch.write.mode("overwrite").parquet(folders.part("messages", batch_id))
         seen = spark.read.parquet(f"{folder}/messages").filter(F.col("batch_id") <= batch_id).drop("batch_id")
         ledger = folders.earlier(spark, "ledger", batch_id, LEDGER_SCHEMA)
-        run = ingest.mail_run(seen, attachment_rows, sender, None, None, None, per_thread=False,
+        run = ingest.mail_run(seen, read_payloads(), sender, None, None, None, per_thread=False,
                               min_imps=min_imps, exclude=ledger)
-        isolated = materialize(run.isolated)
-        loaded = isolated.filter(F.col("outcome") == "ok")
+        loaded = materialize(run.loaded_files)
         stats = load_files(run.parsed, loaded, F.lit(ts).cast("timestamp"),
                            lambda stored: write_batch_facts(stored, folders, batch_id),
                            folders.part("quarantine", batch_id), folders.part("stats", batch_id), "overwrite")
         run_summary(stats, loaded, None, ts).write.mode("overwrite").parquet(folders.part("outbox", batch_id))
         # The ledger is written last: a batch that stops before this point is replayed whole.
-        isolated.select("file_id").distinct().write.mode("overwrite").parquet(folders.part("ledger", batch_id))
+        settled = run.candidates.filter("arrived").select("file_id").distinct()
+        settled.write.mode("overwrite").parquet(folders.part("ledger", batch_id))
 
     return load
 
 
-def start_mail_stream(spark: SparkSession, messages_path: str, attachment_rows: DataFrame, folder: str,
+def start_mail_stream(spark: SparkSession, messages_path: str, read_payloads: Callable[[], DataFrame], folder: str,
                       checkpoint: str, sender: str = DEFAULT_SENDER, min_imps: int = MIN_IMPS,
                       max_files_per_trigger: int | None = None, available_now: bool = True):
     """Starts the incremental mailbox load over the exported message files."""
@@ -121,7 +127,7 @@ def start_mail_stream(spark: SparkSession, messages_path: str, attachment_rows:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(messages_path)
-    writer = stream.writeStream.foreachBatch(mail_batch_loader(spark, attachment_rows, folder, sender, min_imps))
+    writer = stream.writeStream.foreachBatch(mail_batch_loader(spark, read_payloads, folder, sender, min_imps))
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

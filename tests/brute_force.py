@@ -185,6 +185,14 @@ def reject_reason(row) -> str | None:
     return None
 
 
+def header_names(lines: list[str]):
+    """The cells of the first line that isn't blank, if it is well formed in itself."""
+    try:
+        return next((cells for line in lines if strip_ws(line) for _, cells in parse_csv([line], 0)), None)
+    except CsvError:
+        return None
+
+
 def read_report(data: bytes, fold_case: bool = False, min_imps: int = 10000):
     """Everything the parsing jobs say about one report file."""
     lines = lines_of(data)
@@ -194,7 +202,8 @@ def read_report(data: bytes, fold_case: bool = False, min_imps: int = 10000):
     try:
         records = parse_csv(lines, start)
     except CsvError:
-        out.update(csv_error=True, records=[], bindings=bind(found, header, None, fold_case), rows=[],
+        out.update(csv_error=True, records=[], rows=[],
+                   bindings=bind(found, header, header_names(lines[start:]), fold_case),
                    qualified=[], total=0, inserted=0, rejected=0)
         return out
     names = records[0][1] if records else None

@@ -149,6 +149,15 @@ def test_odd_file_details(odd_parse):
     assert cells[("crlf", 2)][0] == "2024-01-0�"
 
 
+def test_broken_files_bind_like_whole_ones(odd_parse):
+    bound_to = {}
+    for r in parsing.bind_columns(odd_parse.layout).collect():
+        if r.column_index is not None:
+            bound_to.setdefault(r.file_id, {})[r.field] = r.column_index
+    for key in ("unclosed", "stray", "header_only"):
+        assert bound_to[key] == {"date": 0, "debug": 1, "imps": 2}, key
+
+
 def test_invalid_date_is_rejected(odd_parse, spark):
     reasons = {(r.file_id, r.line_no): r.reject_reason
                for r in odd_parse.evaluated.filter(F.col("submitted")).collect()}

@@ -10,7 +10,7 @@ import pytest
 from adlift.operators import comparison as cmp
 from adlift.plans import ingest_jobs
 from adlift.schemas import MESSAGE_SCHEMA, REPORT_TABLES
-from adlift.sources.tables import read_attachment_payloads, read_facts
+from adlift.sources.tables import read_attachment_payloads, read_facts, read_messages
 from adlift.streaming import incremental, live_comparison
 from tests.helpers import assert_same_rows
 
@@ -38,7 +38,7 @@ def facts_without_time(df):
 def mail_stream(spark, sf001, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("mail"))
     split_table(f"{sf001}/mail_messages.parquet", f"{root}/in", 3)
-    payloads = read_attachment_payloads(spark, sf001)
+    payloads = lambda: read_attachment_payloads(spark, sf001)
     folder, checkpoint = f"{root}/out", f"{root}/checkpoint"
 
     def run():
@@ -86,6 +86,19 @@ def test_reexport_loads_nothing_new_id_loads_again(spark, sf001, mail_stream):
     assert incremental.read_batch_facts(spark, folder).count() == before
 
 
+def test_payloads_that_arrive_late_load_once(spark, sf001, tmp_path):
+    messages, payloads = read_messages(spark, sf001), read_attachment_payloads(spark, sf001)
+    exported = iter([payloads.limit(0), payloads, payloads])
+    load = incremental.mail_batch_loader(spark, lambda: next(exported), str(tmp_path))
+    load(messages, 0)
+    assert incremental.read_batch_facts(spark, str(tmp_path)).count() == 0
+    load(messages.limit(0), 1)
+    load(messages.limit(0), 2)
+    expected = ingest_jobs.backfill_mailbox_reports(spark, sf001)
+    got = incremental.read_batch_facts(spark, str(tmp_path))
+    assert_same_rows(facts_without_time(got), facts_without_time(expected))
+
+
 def test_landed_stream_equals_batch(spark, sf001, tmp_path):
     split_table(f"{sf001}/landed_reports.parquet", f"{tmp_path}/in", 3)
     q = incremental.start_landed_stream(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/cp",
