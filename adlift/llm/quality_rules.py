@@ -212,4 +212,7 @@ def judge_quality(docs: DataFrame, rules: list[Rule], min_words: int = 10, max_r
 
 def keep_good_documents(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """The rows of ``docs`` that no learned rule rejects, with all their columns."""
-    return document_statistics(docs).where(first_rule(rules).isNull()).select("document.*")
+    # Spark moves no filter below a row number. Below the statistics, it would compute them
+    # again for every condition of every rule.
+    numbered = document_statistics(docs).withColumn("row", F.monotonically_increasing_id())
+    return numbered.where(first_rule(rules).isNull() & (F.col("row") >= 0)).select("document.*")
