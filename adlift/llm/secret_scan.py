@@ -54,6 +54,16 @@ class SecretRule:
         return ("(?i)" if self.any_case else "") + "".join(p.expression for p in self.parts)
 
 
+#: What stands after the header of a private key. Lines may be indented, quoted or joined by
+#: escapes such as "\n". Possessive steps keep the search linear and its stack flat.
+_GAP = r"(?:[\s\"'>#|*,]|\\[nrt])*+"
+KEY_BODY = (
+    rf"(?:{_GAP}[A-Za-z]++-[A-Za-z]++:\x20?[A-Za-z0-9,-]++)*+"  # headers of an encrypted key
+    r"(?:[A-Za-z0-9+/=\s\\\"'<>&;#|*,]*+-----END[A-Z ]*PRIVATE KEY-----"
+    # Without an end marker: long runs, then a shorter one that is padded or fills its line.
+    rf"|(?:{_GAP}[A-Za-z0-9+/]{{20,}}+=*+)*+(?:{_GAP}[A-Za-z0-9+/]++(?:=++|(?=[\x20\t\r\"',]*+(?:\n|\\[nr]|\z))))?+)"
+)
+
 #: In the order in which spans with the same start are listed.
 RULES = (
     SecretRule(
@@ -69,7 +79,7 @@ RULES = (
     # Runs of one character class: asking for the length at once finds the same runs.
     SecretRule("access", (literal("AKIA"), Part(r"[A-Z0-9]{14,}"))),
     SecretRule("hex", (Part(r"[0-9a-f]{16,}"),)),
-    SecretRule("private_key", (Part("-----BEGIN[A-Z ]*"), literal("PRIVATE"), Part(" KEY-----"))),
+    SecretRule("private_key", (Part("-----BEGIN[A-Z ]*"), literal("PRIVATE"), Part(" KEY-----" + KEY_BODY))),
     SecretRule("repository", (literal("ghp_", "gho_", "ghu_", "ghs_", "ghr_"), Part("[A-Za-z0-9]{36,}"))),
     SecretRule("chat", (literal("xoxb-", "xoxp-", "xoxa-", "xoxr-", "xoxs-"), Part("[A-Za-z0-9-]{10,}"))),
     SecretRule("web_token", (literal("eyJ"), Part(r"[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"))),
