@@ -29,11 +29,16 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
-#: An element of the key ends an open one of the values.
+#: An element of the key ends open ones of the values.
 ENDS = {
-    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
-    "th": {"td", "th"}, "option": {"option"},
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th", "caption"},
+    "td": {"td", "th", "caption"}, "th": {"td", "th", "caption"}, "option": {"option"},
+    **dict.fromkeys(("thead", "tbody", "tfoot"), {"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}),
 }
+#: Elements of a table end open cells and rows whatever these hold, up to the table itself.
+TABLE_PARTS = {"tr", "td", "th", "thead", "tbody", "tfoot"}
+#: Any other element ends an open head.
+HEAD_PARTS = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 #: Elements that are never article text.
 FURNITURE = {
     "head", "title", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "menu", "dialog",
@@ -49,6 +54,8 @@ FURNITURE_WORDS = {
 }
 #: The same outside an article, where they belong to the page.
 PAGE_WORDS = {"banner", "header", "masthead", "topbar"}
+#: Elements that hold the page or its content, whatever their marks say.
+FRAMES = {"html", "body", "main", "article"}
 #: Trees are cut here, so that alignment stays small on broken pages.
 MAX_DEPTH = 40
 
@@ -63,19 +70,29 @@ def _label(tag: str, marks: str) -> tuple[str, frozenset[str]]:
 class _Page(HTMLParser):
     """Text blocks of a page in order, each with its place in the tree of tag paths."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, wide: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
+        #: Elements, by number, that are left out for their marks or as a form but hold the whole page.
+        self.wide = wide
+        self.elements = 0
+        #: Main elements, articles outside others, and characters of text so far.
+        self.seen = (0, 0, 0)
+        #: What was seen before each open element of that kind, and what each closed one holds.
+        self.before: dict[int, tuple[int, int, int]] = {}
+        self.held: dict[int, tuple[int, int, int]] = {}
+        self.forms: set[int] = set()
         self.places: dict[tuple[int, str], int] = {}
         #: (parent place, label) of each place; a parent comes before its children.
         self.tree: list[tuple[int, str]] = []
-        #: (tag, place, left out, inside an article, inside a main element, inside a link)
-        self.open: list[tuple[str, int, bool, bool, bool, bool]] = [("", -1, False, False, False, False)]
+        #: (tag, place, left out, inside an article, inside a main element, inside a link, number, never text)
+        self.open: list[tuple[str, int, bool, bool, bool, bool, int, bool]] = [("", -1, False, False, False, False, 0, False)]
         #: (place, inside an article, inside a main element, characters of links, text)
         self.blocks: list[tuple[int, bool, bool, int, str]] = []
         self.parts: list[str] = []
         self.linked = 0
         self.feed(html)
         self.close()
+        self._pop(1)
         self._end_block()
 
     def _end_block(self) -> None:
@@ -90,42 +107,63 @@ class _Page(HTMLParser):
     def _pop(self, index: int) -> None:
         if any(x[0] not in INLINE for x in self.open[index:]):
             self._end_block()
+        for x in self.open[index:]:
+            if x[6] in self.before:
+                self.held[x[6]] = tuple(b - a for a, b in zip(self.before.pop(x[6]), self.seen))
         del self.open[index:]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        _, place, out, article, main, link = self.open[-1]
-        if out:
-            if tag not in VOID:
-                self.open.append((tag, place, True, article, main, link))
+    def _end_implied(self, tag: str) -> None:
+        """Closes the elements whose end tags may be missing before ``tag``."""
+        if self.open[-1][0] == "head" and tag not in HEAD_PARTS:
+            self._pop(len(self.open) - 1)
+        if tag in INLINE or (tag in VOID and tag != "hr"):
             return
-        if tag == "br":
-            self.parts.append(" ")
+        ends, first = ENDS.get(tag, ()), 0
+        for i in range(len(self.open) - 1, 0, -1):
+            name = self.open[i][0]
+            if name in ends or (name == "p" and not first):
+                first = i
+            elif name == "table" or (name not in INLINE and tag not in TABLE_PARTS):
+                break
+        if first:
+            self._pop(first)
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._end_implied(tag)
+        _, place, out, article, main, link, _, never = self.open[-1]
         if tag in VOID:
+            if tag == "br" and not out:
+                self.parts.append(" ")
             if tag == "hr":
                 self._end_block()
             return
+        self.elements += 1
+        if never:
+            self.open.append((tag, place, True, article, main, link, self.elements, True))
+            return
         if tag not in INLINE:
             self._end_block()
-            ends = ENDS.get(tag, ())
-            for i in range(len(self.open) - 1, 0, -1):
-                if self.open[i][0] == "p" or self.open[i][0] in ends:
-                    self._pop(i)
-                    break
-                if self.open[i][0] not in INLINE:
-                    break
-            _, place, out, article, main, link = self.open[-1]
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")) if attrs else ""
         label, words = _label(tag, marks)
-        if tag not in INLINE and len(self.open) <= MAX_DEPTH:
+        if not out and tag not in INLINE and len(self.open) <= MAX_DEPTH:
             key = (place, label)
             if key not in self.places:
                 self.places[key] = len(self.tree)
                 self.tree.append(key)
             place = self.places[key]
-        out = tag in FURNITURE or not words.isdisjoint(FURNITURE_WORDS)
-        out = out or (not article and (tag == "header" or not words.isdisjoint(PAGE_WORDS)))
+        never = (tag in FURNITURE and tag != "form") or (tag == "header" and not article)
+        marked = not words.isdisjoint(FURNITURE_WORDS) or (not article and not words.isdisjoint(PAGE_WORDS))
+        # An article inside another one is a comment or a teaser if its marks say so.
+        if not never and (tag == "form" or (marked and (tag not in FRAMES or (tag == "article" and article)))):
+            self.before[self.elements] = self.seen
+            if tag == "form":
+                self.forms.add(self.elements)
+            out = out or self.elements not in self.wide
+        mains, articles, chars = self.seen
+        self.seen = (mains + (tag == "main"), articles + (tag == "article" and not article), chars)
         self.open.append(
-            (tag, place, out, article or tag == "article", main or tag == "main" or "main" in words, link or tag == "a")
+            (tag, place, out or never, article or tag == "article", main or tag == "main" or "main" in words,
+             link or tag == "a", self.elements, never)
         )
 
     def handle_endtag(self, tag: str) -> None:
@@ -135,6 +173,10 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._end_implied("")
+        if not self.open[-1][7]:
+            self.seen = (*self.seen[:2], self.seen[2] + len(data.strip()))
         if self.open[-1][2]:
             return
         self.parts.append(data)
@@ -142,6 +184,27 @@ class _Page(HTMLParser):
             self.linked += len(data)
 
 
+def read_page(html: str) -> _Page:
+    """The page, with forms and marked elements left out unless they hold the page itself.
+
+    Such an element holds all main elements, or else all articles and most of the text. On a
+    page without either, it is a form with nine tenths of the text, or what holds most of the
+    text if nothing is left otherwise.
+    """
+    page = _Page(html)
+    mains, articles, chars = page.seen
+
+    def whole(number: int, held: tuple[int, int, int]) -> bool:
+        if mains:
+            return held[0] == mains
+        if articles or not page.blocks:
+            return held[1] == articles and 2 * held[2] > chars
+        return number in page.forms and 10 * held[2] >= 9 * chars
+
+    wide = {n for n, held in page.held.items() if whole(n, held)}
+    return _Page(html, frozenset(wide)) if wide else page
+
+
 def _children(tree: list[tuple[int, str]]) -> list[list[int]]:
     children: list[list[int]] = [[] for _ in range(len(tree) + 1)]  # the last entry holds the roots
     for i, (parent, _) in enumerate(tree):
@@ -195,7 +258,7 @@ def template_texts(pages: DataFrame, min_pages: int = 3, min_share: float = 0.6)
         for batch in batches:
             rows = []
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                page = _Page(html)
+                page = read_page(html)
                 shown = [{"place": b[0], "text": xxhash.xxh3_64_intdigest(b[4]) >> 1} for b in page.blocks]
                 rows.append({"host": host, "page": xxhash.xxh3_64_intdigest(html) >> 1, "tree": _written(page.tree), "shown": shown})
             yield pa.RecordBatch.from_pylist(rows, outlined)
@@ -242,7 +305,7 @@ def main_text(html: str, fixed: set[int]) -> str:
     but for blocks that are mostly links. If template texts make up most of the article, the
     pages are copies of one text and nothing is taken out.
     """
-    blocks = _Page(html).blocks
+    blocks = read_page(html).blocks
     chosen = [b for b in blocks if b[1]] or [b for b in blocks if b[2]]
     if not chosen:
         chosen = [b for b in blocks if 2 * b[3] <= len(b[4])]

@@ -21,6 +21,22 @@ def test_page_text_leaves_templates_out(spark):
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_marks_never_drop_the_page_itself():
+    cases = {
+        "<body class='has-sidebar'><p>Text</p><div class=sidebar>Menu</div>": "Text",
+        "<html class=menu><body><main class=widget><article class='share'>Text</article></main>": "Text",
+        "<body><form id=f><div><p>A long story in a form</p><select><option>x</select></div></form>": "A long story in a form",
+        "<body><div class='with-sidebar'><main>Text</main></div><p>Other words beside it": "Text",
+        "<body><p>A story</p><form>Your mail</form>": "A story",
+        "<article>Text<article class=comment>Nice</article></article><form>A long text about mails</form>": "Text",
+        "<article><p class=ad>Buy<p>One<p>Two</article>": "One Two",
+        "<article><ul><li class=ad><p>Buy<li>One</ul>": "One",
+        "<article><table><tr class=ad><td><p>Buy<tr><td>One<td class=ad>Buy<td>Two</table></article>": "One Two",
+        "<head><title>T</title><body><p>Text": "Text",
+    }
+    assert {html: html_text.main_text(html, set()) for html in cases} == cases
+
+
 def test_trees_align_in_order():
     wrapper = [(-1, "body"), (0, "nav"), (0, "div"), (2, "p")]
     page = [(-1, "body"), (0, "div"), (1, "h1"), (1, "p"), (0, "nav")]
