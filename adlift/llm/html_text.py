@@ -1,9 +1,9 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host come from few templates. Each page is reduced to the tree of its tag
-paths, and the most common tree of a host is its wrapper. Simple tree matching aligns
-the host's other trees with it. An aligned place that shows the same text on most pages
-is part of the template. Places whose text varies are slots, and the slots of the
+paths. Trees of a host whose upper levels agree form a group, and the most common tree of
+a group is its wrapper. Simple tree matching aligns the group's other trees with it. An
+aligned place that shows the same text on most pages of a group is part of the template. Places whose text varies are slots, and the slots of the
 article hold the content.
 """
 
@@ -58,6 +58,9 @@ PAGE_WORDS = {"banner", "header", "masthead", "topbar"}
 FRAMES = {"html", "body", "main", "article"}
 #: Trees are cut here, so that alignment stays small on broken pages.
 MAX_DEPTH = 40
+#: Pages are grouped by their trees down to each of these levels. The first is the whole host,
+#: the last has equal trees only.
+LEVELS = (0, 2, 3, 4, 6, MAX_DEPTH + 1)
 
 
 @lru_cache(maxsize=10_000)
@@ -246,12 +249,22 @@ def _read(written: str) -> list[tuple[int, str]]:
     return [(int(parent), label) for parent, _, label in (line.partition(" ") for line in written.split("\n"))] if written else []
 
 
+def tree_groups(tree: list[tuple[int, str]]) -> list[int]:
+    """A key for each different cut of ``tree`` at ``LEVELS``; the order of children doesn't count."""
+    paths: list[tuple[int, int]] = []
+    for parent, label in tree:
+        depth, above = paths[parent] if parent >= 0 else (0, 0)
+        paths.append((depth + 1, xxhash.xxh3_64_intdigest(f"{above} {label}")))
+    cuts = (sorted(path for depth, path in paths if depth <= level) for level in LEVELS)
+    return list(dict.fromkeys(xxhash.xxh3_64_intdigest(str(cut)) >> 1 for cut in cuts))
+
+
 def template_texts(pages: DataFrame, min_pages: int = 3, min_share: float = 0.6) -> DataFrame:
-    """host and ``fixed``: hashes of the texts that one aligned place shows on most pages of the host.
+    """host and ``fixed``: hashes of the texts that one aligned place shows on most pages of a group.
 
     ``pages`` has host and html. A text is fixed if at least ``min_pages`` different pages and
-    ``min_share`` of the host's different pages show it. So a host has at most a few more fixed
-    texts than a page has blocks. Pages that repeat the same html count once.
+    ``min_share`` of the different pages of a group show it. So a group has at most a few more
+    fixed texts than a page has blocks. Pages that repeat the same html count once.
     """
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,40 +273,43 @@ def template_texts(pages: DataFrame, min_pages: int = 3, min_share: float = 0.6)
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 page = read_page(html)
                 shown = [{"place": b[0], "text": xxhash.xxh3_64_intdigest(b[4]) >> 1} for b in page.blocks]
-                rows.append({"host": host, "page": xxhash.xxh3_64_intdigest(html) >> 1, "tree": _written(page.tree), "shown": shown})
+                rows.append({"host": host, "page": xxhash.xxh3_64_intdigest(html) >> 1, "tree": _written(page.tree), "groups": tree_groups(page.tree), "shown": shown})
             yield pa.RecordBatch.from_pylist(rows, outlined)
 
     shown = pa.list_(pa.struct([("place", pa.int32()), ("text", pa.int64())]))
-    outlined = pa.schema([("host", pa.string()), ("page", pa.int64()), ("tree", pa.string()), ("shown", shown)])
+    outlined = pa.schema([("host", pa.string()), ("page", pa.int64()), ("tree", pa.string()), ("groups", pa.list_(pa.int64())), ("shown", shown)])
     outlines = materialize(
         pages.select("host", "html").mapInArrow(
-            outline, "host string, page long, tree string, shown array<struct<place:int,text:long>>"
+            outline, "host string, page long, tree string, groups array<long>, shown array<struct<place:int,text:long>>"
         )
     )
-    trees = materialize(outlines.groupBy("host", "tree").agg(F.count_distinct("page").alias("pages")))
-    hosts = trees.groupBy("host").agg(
-        F.max(F.struct("pages", "tree"))["tree"].alias("wrapper"), F.sum("pages").alias("host_pages")
+    counted = outlines.groupBy("host", "tree").agg(F.count_distinct("page").alias("pages"), F.min("groups").alias("groups"))
+    trees = materialize(counted.select("host", "tree", "pages", F.explode("groups").alias("group")))
+    wrappers = trees.groupBy("host", "group").agg(
+        F.max(F.struct("pages", "tree"))["tree"].alias("wrapper"), F.sum("pages").alias("group_pages")
     )
+    # Groups lie within each other, so those of equal size and wrapper hold the same pages.
+    groups = wrappers.where(F.col("group_pages") >= min_pages).groupBy("host", "wrapper", "group_pages").agg(F.min("group").alias("group"))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tree, wrapper = (batch.column(i).to_pylist() for i in (1, 2))
+            tree, wrapper = (batch.column(i).to_pylist() for i in (2, 3))
             places = [align(_read(a), _read(b)) for a, b in zip(tree, wrapper)]
-            columns = [batch.column(0), batch.column(1), batch.column(3), pa.array(places, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, ["host", "tree", "host_pages", "aligned"])
+            columns = [*(batch.column(i) for i in (0, 1, 2, 4)), pa.array(places, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "group", "tree", "group_pages", "aligned"])
 
-    aligned = trees.join(hosts.hint("merge"), "host").select("host", "tree", "wrapper", "host_pages").mapInArrow(
-        match, "host string, tree string, host_pages long, aligned array<int>"
+    aligned = trees.join(groups.hint("merge"), ["host", "group"]).select("host", "group", "tree", "wrapper", "group_pages").mapInArrow(
+        match, "host string, group long, tree string, group_pages long, aligned array<int>"
     )
     texts = outlines.join(materialize(aligned).hint("merge"), ["host", "tree"]).select(
-        "host", "host_pages", "page", "aligned", F.explode("shown").alias("block")
+        "host", "group", "group_pages", "page", "aligned", F.explode("shown").alias("block")
     )
-    placed = texts.select("host", "host_pages", "page", F.col("block.text").alias("text"), F.expr("get(aligned, block.place)").alias("place"))
+    placed = texts.select("host", "group", "group_pages", "page", F.col("block.text").alias("text"), F.expr("get(aligned, block.place)").alias("place"))
     fixed = (
         placed.where("place >= 0")
-        .groupBy("host", "host_pages", "place", "text")
+        .groupBy("host", "group", "group_pages", "place", "text")
         .agg(F.count_distinct("page").alias("pages"))
-        .where((F.col("pages") >= min_pages) & (F.col("pages") >= min_share * F.col("host_pages")))
+        .where((F.col("pages") >= min_pages) & (F.col("pages") >= min_share * F.col("group_pages")))
     )
     return fixed.groupBy("host").agg(F.collect_set("text").alias("fixed"))
 

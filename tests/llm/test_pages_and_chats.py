@@ -21,6 +21,19 @@ def test_page_text_leaves_templates_out(spark):
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_each_template_of_a_host_is_found(spark):
+    # Four templates of equal size, so no text is on most pages of the host.
+    names = ("story", "offer", "thread", "profile")
+    page = "<body><div class={name}><div><p>About every {name}</p></div><h1>{word}</h1>{more}<p>Long own text of {word}</p></div>"
+    rows = [
+        (k * 10 + i, f"http://a.example/{k}/{i}", page.format(name=name, word=f"{name} {'abcdef'[i]}", more=f"<ul><li>{i}</ul>" * (i % 2)))
+        for k, name in enumerate(names) for i in range(6)
+    ]
+    got = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 24 and not any("About" in r.text for r in got)
+    assert all("Long own text of" in r.text for r in got)
+
+
 def test_marks_never_drop_the_page_itself():
     cases = {
         "<body class='has-sidebar'><p>Text</p><div class=sidebar>Menu</div>": "Text",
