@@ -208,6 +208,16 @@ def read_page(html: str) -> _Page:
     return _Page(html, frozenset(wide)) if wide else page
 
 
+def article_blocks(page: _Page) -> list[tuple[int, bool, bool, int, str]]:
+    """The blocks of the article element.
+
+    Without one the main element counts, and without either the whole body but for blocks
+    that are mostly links.
+    """
+    chosen = [b for b in page.blocks if b[1]] or [b for b in page.blocks if b[2]]
+    return chosen or [b for b in page.blocks if 2 * b[3] <= len(b[4])]
+
+
 def _children(tree: list[tuple[int, str]]) -> list[list[int]]:
     children: list[list[int]] = [[] for _ in range(len(tree) + 1)]  # the last entry holds the roots
     for i, (parent, _) in enumerate(tree):
@@ -260,11 +270,13 @@ def tree_groups(tree: list[tuple[int, str]]) -> list[int]:
 
 
 def template_texts(pages: DataFrame, min_pages: int = 3, min_share: float = 0.6) -> DataFrame:
-    """host and ``fixed``: hashes of the texts that one aligned place shows on most pages of a group.
+    """host, ``fixed`` and ``doubtful``: hashes of texts that one aligned place shows on most pages of a group.
 
     ``pages`` has host and html. A text is fixed if at least ``min_pages`` different pages and
     ``min_share`` of the different pages of a group show it. So a group has at most a few more
-    fixed texts than a page has blocks. Pages that repeat the same html count once.
+    fixed texts than a page has blocks. Pages with the same article count once, whatever stands
+    around it. A text is doubtful if all pages that show it differ in numbers only: these may be
+    pages of a template or copies of one text with a counter.
     """
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,14 +285,16 @@ def template_texts(pages: DataFrame, min_pages: int = 3, min_share: float = 0.6)
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 page = read_page(html)
                 shown = [{"place": b[0], "text": xxhash.xxh3_64_intdigest(b[4]) >> 1} for b in page.blocks]
-                rows.append({"host": host, "page": xxhash.xxh3_64_intdigest(html) >> 1, "tree": _written(page.tree), "groups": tree_groups(page.tree), "shown": shown})
+                text = " ".join(b[4] for b in article_blocks(page))
+                page_id, words = (xxhash.xxh3_64_intdigest(x) >> 1 for x in (text, re.sub(r"\d+", "", text)))
+                rows.append({"host": host, "page": page_id, "words": words, "tree": _written(page.tree), "groups": tree_groups(page.tree), "shown": shown})
             yield pa.RecordBatch.from_pylist(rows, outlined)
 
     shown = pa.list_(pa.struct([("place", pa.int32()), ("text", pa.int64())]))
-    outlined = pa.schema([("host", pa.string()), ("page", pa.int64()), ("tree", pa.string()), ("groups", pa.list_(pa.int64())), ("shown", shown)])
+    outlined = pa.schema([("host", pa.string()), ("page", pa.int64()), ("words", pa.int64()), ("tree", pa.string()), ("groups", pa.list_(pa.int64())), ("shown", shown)])
     outlines = materialize(
         pages.select("host", "html").mapInArrow(
-            outline, "host string, page long, tree string, groups array<long>, shown array<struct<place:int,text:long>>"
+            outline, "host string, page long, words long, tree string, groups array<long>, shown array<struct<place:int,text:long>>"
         )
     )
     counted = outlines.groupBy("host", "tree").agg(F.count_distinct("page").alias("pages"), F.min("groups").alias("groups"))
@@ -302,31 +316,28 @@ def template_texts(pages: DataFrame, min_pages: int = 3, min_share: float = 0.6)
         match, "host string, group long, tree string, group_pages long, aligned array<int>"
     )
     texts = outlines.join(materialize(aligned).hint("merge"), ["host", "tree"]).select(
-        "host", "group", "group_pages", "page", "aligned", F.explode("shown").alias("block")
+        "host", "group", "group_pages", "page", "words", "aligned", F.explode("shown").alias("block")
     )
-    placed = texts.select("host", "group", "group_pages", "page", F.col("block.text").alias("text"), F.expr("get(aligned, block.place)").alias("place"))
+    placed = texts.select("host", "group", "group_pages", "page", "words", F.col("block.text").alias("text"), F.expr("get(aligned, block.place)").alias("place"))
     fixed = (
         placed.where("place >= 0")
         .groupBy("host", "group", "group_pages", "place", "text")
-        .agg(F.count_distinct("page").alias("pages"))
+        .agg(F.count_distinct("page").alias("pages"), (F.min("words") < F.max("words")).alias("sure"))
         .where((F.col("pages") >= min_pages) & (F.col("pages") >= min_share * F.col("group_pages")))
     )
-    return fixed.groupBy("host").agg(F.collect_set("text").alias("fixed"))
+    of = lambda sure: F.collect_set(F.when(F.col("sure") == sure, F.col("text")))
+    return fixed.groupBy("host").agg(of(True).alias("fixed"), of(False).alias("doubtful"))
 
 
-def main_text(html: str, fixed: set[int]) -> str:
+def main_text(html: str, fixed: set[int], doubtful: set[int] = frozenset()) -> str:
     """The article's blocks joined by spaces, without the template texts ``fixed``.
 
-    Without an article element the main element counts, and without either the whole body
-    but for blocks that are mostly links. If template texts make up most of the article, the
-    pages are copies of one text and nothing is taken out.
+    ``doubtful`` texts are left out too, unless they make up most of what remains: then the
+    pages are copies of one text.
     """
-    blocks = read_page(html).blocks
-    chosen = [b for b in blocks if b[1]] or [b for b in blocks if b[2]]
-    if not chosen:
-        chosen = [b for b in blocks if 2 * b[3] <= len(b[4])]
-    whole = [b[4] for b in chosen]
-    varying = [text for text in whole if xxhash.xxh3_64_intdigest(text) >> 1 not in fixed]
+    hashed = [(xxhash.xxh3_64_intdigest(b[4]) >> 1, b[4]) for b in article_blocks(read_page(html))]
+    whole = [text for key, text in hashed if key not in fixed]
+    varying = [text for key, text in hashed if key not in fixed and key not in doubtful]
     return " ".join(varying if 2 * sum(map(len, varying)) >= sum(map(len, whole)) else whole)
 
 
@@ -342,8 +353,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(h, set(f or ())) for h, f in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            html, *known = (batch.column(i).to_pylist() for i in (2, 3, 4))
+            texts = [main_text(h, set(f or ()), set(d or ())) for h, f, d in zip(html, *known)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    joined = read.join(fixed.hint("merge"), "host", "left").select(F.col("page_id").cast("long"), "url", "html", "fixed")
+    joined = read.join(fixed.hint("merge"), "host", "left").select(F.col("page_id").cast("long"), "url", "html", "fixed", "doubtful")
     return joined.mapInArrow(extract, "page_id long, url string, text string")

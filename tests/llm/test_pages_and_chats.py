@@ -34,6 +34,19 @@ def test_each_template_of_a_host_is_found(spark):
     assert all("Long own text of" in r.text for r in got)
 
 
+def test_long_notices_go_and_copies_stay(spark):
+    notice = "This site shows the same long notice beside every article, however short it is. " * 3
+    words = ("red", "green", "blue", "white")
+    pages = [("a", f"<article><p>{notice}</p><p>All {w}</p></article>") for w in words]
+    pages += [("b", f"<article><p>{notice}</p></article><p>{w}</p>") for w in words]
+    pages += [("c", f"<article><p>{notice}</p><p>Read {i} times</p></article>") for i in range(4)]
+    rows = [(i, f"http://{host}.example/{i}", html) for i, (host, html) in enumerate(pages)]
+    found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    got = [r.text for r in sorted(found, key=lambda r: r.page_id)]
+    copied = notice.strip()
+    assert got == [f"All {w}" for w in words] + [copied] * 4 + [f"{copied} Read {i} times" for i in range(4)]
+
+
 def test_marks_never_drop_the_page_itself():
     cases = {
         "<body class='has-sidebar'><p>Text</p><div class=sidebar>Menu</div>": "Text",
