@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,7 +103,6 @@ Rule = tuple[Condition, ...]
 
 def learn_rules(
     rows: list[tuple[bool, dict[str, float]]],
-    cuts: int = 32,
     max_rules: int = 16,
     max_conditions: int = 4,
     min_precision: float = 0.95,
@@ -112,48 +112,56 @@ def learn_rules(
 
     Every third row is held out: it prunes a grown rule and decides whether the rule stays.
     A rule stays if at least ``min_precision`` of the rows it covers are of low quality, in
-    both parts. So without clear evidence the list is empty and rejects nothing. Sets of
-    rows are bits of one integer.
+    both parts. So without clear evidence the list is empty and rejects nothing. Thresholds
+    are tried between all neighbouring values where the label changes.
     """
-    mask = lambda test: sum(1 << i for i, row in enumerate(rows) if test(i, row))
-    bad, held = mask(lambda i, r: r[0]), mask(lambda i, r: i % 3 == 2)
-    covers: dict[Condition, int] = {}
-    for feature in FEATURES:
-        values = sorted({r[1][feature] for r in rows})
-        for k in sorted({len(values) * c // cuts for c in range(1, cuts)} & set(range(1, len(values)))):
-            # Half-way between neighbours, so the threshold isn't tied to one document.
-            threshold = (values[k - 1] + values[k]) / 2
-            above = mask(lambda i, r: r[1][feature] >= threshold)
-            covers[Condition(feature, True, threshold)] = above
-            covers[Condition(feature, False, threshold)] = ~above & ((1 << len(rows)) - 1)
-
-    def precision(rows_of: int) -> float:
-        return (rows_of & bad).bit_count() / max(1, rows_of.bit_count())
-
-    def covered(rule: Rule, among: int) -> int:
-        for condition in rule:
-            among &= covers[condition]
+    bad, held = np.array([r[0] for r in rows], bool), np.arange(len(rows)) % 3 == 2
+    values = {f: np.array([r[1][f] for r in rows], float) for f in FEATURES}
+    # For each feature the rows in order, and the places in that order where a threshold is tried.
+    orders: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+    for feature, column in values.items():
+        distinct, at, sizes = np.unique(column, return_inverse=True, return_counts=True)
+        share = np.bincount(at, bad, len(distinct)) / sizes
+        k = 1 + np.flatnonzero((share[1:] != share[:-1]) | ((share[1:] > 0) & (share[1:] < 1)))
+        # Half-way between neighbours, so the threshold isn't tied to one document.
+        middle = (distinct[k - 1] + distinct[k]) / 2
+        thresholds = np.where(middle > distinct[k - 1], middle, distinct[k])
+        orders[feature] = np.argsort(column, kind="stable"), np.cumsum(sizes)[k - 1], thresholds
+
+    def precision(rows_of: np.ndarray) -> float:
+        return float((rows_of & bad).sum() / max(1, rows_of.sum()))
+
+    def covered(rule: Rule, among: np.ndarray) -> np.ndarray:
+        for c in rule:
+            among = among & ((values[c.feature] >= c.threshold) == c.at_least)
         return among
 
+    def best_condition(grow: np.ndarray) -> Condition | None:
+        """The condition that gains most information on the low-quality rows among ``grow``."""
+        before, best, found = math.log2(max(precision(grow), 1e-9)), 0.0, None
+        for feature, (order, places, thresholds) in orders.items():
+            if not len(places):
+                continue
+            below, bad_below = (np.cumsum(x[order])[places - 1] for x in (grow, grow & bad))
+            for at_least in (True, False):
+                n, n_bad = (grow.sum() - below, (grow & bad).sum() - bad_below) if at_least else (below, bad_below)
+                gains = n_bad * (np.log2(np.maximum(n_bad / np.maximum(n, 1), 1e-9)) - before)
+                if gains.max() > best:
+                    best, found = gains.max(), Condition(feature, at_least, float(thresholds[gains.argmax()]))
+        return found
+
     rules: list[Rule] = []
-    left = (1 << len(rows)) - 1
+    left = np.ones(len(rows), bool)
     while len(rules) < max_rules:
         grow, rule = left & ~held, ()
-        while len(rule) < max_conditions and precision(grow) < 1:
-            before = math.log2(max(precision(grow), 1e-9))
-            gain = lambda c: (grow & covers[c] & bad).bit_count() * (
-                math.log2(max(precision(grow & covers[c]), 1e-9)) - before
-            )
-            best = max(covers, key=gain, default=None)
-            if best is None or gain(best) <= 0:
-                break
-            rule, grow = (*rule, best), grow & covers[best]
+        while len(rule) < max_conditions and precision(grow) < 1 and (best := best_condition(grow)):
+            rule, grow = (*rule, best), covered((best,), grow)
         # The shortest prefix that does best on the held-out rows.
-        worth = lambda r: 2 * (covered(r, left & held) & bad).bit_count() - covered(r, left & held).bit_count()
+        worth = lambda r: 2 * (covered(r, left & held) & bad).sum() - covered(r, left & held).sum()
         rule = max((rule[:n] for n in range(1, len(rule) + 1)), key=lambda r: (precision(covered(r, left & held)) >= min_precision, worth(r)), default=())
         taken = covered(rule, left)
         sure = min(precision(taken & held), precision(taken & ~held)) >= min_precision
-        if not rule or not sure or taken.bit_count() < min_covered:
+        if not rule or not sure or taken.sum() < min_covered:
             break
         rules.append(rule)
         left &= ~taken
