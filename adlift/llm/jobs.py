@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from adlift.llm import (
     exact_dedup,
+    filter_audit,
     html_text,
     line_dedup,
     near_dedup,
@@ -20,6 +21,7 @@ from adlift.llm import (
     quality_rules,
     secret_scan,
     sentence_pieces,
+    source_mix,
     url_filter,
 )
 from adlift.sources.tables import read_table
@@ -106,3 +108,18 @@ def extracted_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page and its length."""
     texts = html_text.extract_main_text(read_table(spark, sf_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five text filters remove from each language in every order, and the good and toxic documents among it."""
+    labels = read_table(spark, sf_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    conditions = filter_audit.text_conditions(read_table(spark, sf_dir, "documents"))
+    filters = {name: F.col(c) for name, c in zip("ABCDE", ("short", "repetitive", "capitals", "symbols", "copy"))}
+    return filter_audit.audit_filters(conditions.join(labels, "doc_id", "left"), filters, ("good", "toxic"))
+
+
+def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words a mixture of all sources takes from every document."""
+    return source_mix.words_taken(read_table(spark, sf_dir, "documents"))
