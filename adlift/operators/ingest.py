@@ -126,14 +126,20 @@ class SelectedReports:
     chosen: DataFrame
 
 
+def every_report(candidates: DataFrame, extracted: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(candidates, extracted, chosen) with every distinct attachment chosen that has a CSV or fails."""
+    fields = ["thread_id", "position", "part_no", "message_id", "filename", "report_type", "status", "error"]
+    chosen = candidates.filter(F.col("status") != "no_csv").groupBy("file_id").agg(F.min(F.struct(*fields)).alias("c"))
+    return candidates, extracted, chosen.select("file_id", "c.*")
+
+
 def select_reports(messages: DataFrame, attachment_rows: DataFrame, sender: str, as_of: str | None,
-                   lookback_days: int | None = 2, max_threads: int | None = 10, per_thread: bool = True,
-                   exclude: DataFrame | None = None) -> SelectedReports:
+                   lookback_days: int | None = 2, max_threads: int | None = 10,
+                   per_thread: bool = True) -> SelectedReports:
     """Selects a run's threads and reports without parsing any.
 
     With ``per_thread`` off, every classified report part of the threads is
     chosen (each distinct attachment once) instead of the first report per thread.
-    ``exclude`` lists file ids loaded before, whose payloads are not read again.
     """
     matches = mailbox.filter_report_messages(messages, sender, as_of, lookback_days)
     # Without a cap every matching thread is selected and no rank is needed.
@@ -141,26 +147,16 @@ def select_reports(messages: DataFrame, attachment_rows: DataFrame, sender: str,
                else mailbox.matched_threads(matches))
     expanded = mailbox.expand_threads(messages, threads)
     parts = mailbox.classify_report_type(mailbox.list_report_attachments(expanded))
-    if exclude is not None:
-        parts = parts.withColumn("file_id", payloads.file_id(F.col("message_id"), F.col("attachment_id"))).join(
-            exclude.select("file_id"), "file_id", "left_anti")
     candidates, extracted = candidate_outcomes(parts, attachment_rows)
-    if per_thread:
-        chosen = first_report_per_thread(candidates)
-    else:
-        chosen = candidates.filter(F.col("status") != "no_csv").groupBy("file_id").agg(
-            F.min(F.struct("thread_id", "position", "part_no", "message_id", "filename", "report_type",
-                           "status", "error")).alias("c")
-        ).select("c.thread_id", "file_id", "c.message_id", "c.filename", "c.report_type", "c.status",
-                 "c.error", "c.position", "c.part_no")
+    chosen = first_report_per_thread(candidates) if per_thread else every_report(candidates, extracted)[2]
     return SelectedReports(threads, candidates, extracted, chosen)
 
 
 @dataclass(frozen=True)
 class MailRun:
-    """One mailbox run: the threads, their chosen reports and the parsed files."""
+    """One mailbox run: its threads if it selected any, the chosen reports and the parsed files."""
 
-    threads: DataFrame
+    threads: DataFrame | None
     candidates: DataFrame
     chosen: DataFrame
     isolated: DataFrame
@@ -168,15 +164,18 @@ class MailRun:
     loaded_files: DataFrame
 
 
+def parse_chosen(candidates: DataFrame, extracted: DataFrame, chosen: DataFrame, threads: DataFrame | None = None,
+                 fold_case: bool = False, min_imps: int = MIN_IMPS) -> MailRun:
+    """Parses the chosen reports and tells which of them can be loaded."""
+    csvs = report_csvs(extracted).join(chosen.filter(F.col("status") == "ok").select("file_id"), "file_id", "left_semi")
+    parsed = parse_reports(csvs, fold_case, min_imps)
+    isolated = isolate_failed_threads(chosen, parsed.layout)
+    return MailRun(threads, candidates, chosen, isolated, parsed, isolated.filter(F.col("outcome") == "ok"))
+
+
 def mail_run(messages: DataFrame, attachment_rows: DataFrame, sender: str, as_of: str | None,
              lookback_days: int | None = 2, max_threads: int | None = 10, per_thread: bool = True,
-             fold_case: bool = False, min_imps: int = MIN_IMPS, exclude: DataFrame | None = None) -> MailRun:
+             fold_case: bool = False, min_imps: int = MIN_IMPS) -> MailRun:
     """Selects the run's threads and reports (see ``select_reports``) and parses them."""
-    selected = select_reports(messages, attachment_rows, sender, as_of, lookback_days, max_threads, per_thread, exclude)
-    chosen = selected.chosen
-    csvs = report_csvs(selected.extracted).join(chosen.filter(F.col("status") == "ok").select("file_id"), "file_id",
-                                                "left_semi")
-    parsed = parse_reports(csvs, fold_case, min_imps)
-    isolated = isolate_failed_threads(chosen, parsed.layout)
-    loaded = isolated.filter(F.col("outcome") == "ok")
-    return MailRun(selected.threads, selected.candidates, chosen, isolated, parsed, loaded)
+    selected = select_reports(messages, attachment_rows, sender, as_of, lookback_days, max_threads, per_thread)
+    return parse_chosen(selected.candidates, selected.extracted, selected.chosen, selected.threads, fold_case, min_imps)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlift.schemas import REPORT_TABLES
 from adlift.session import fresh_dir
-from adlift.sources.tables import read_attachment_payloads
+from adlift.sources.store import ReportStore, new_store
 from adlift.streaming import incremental, live_comparison
 
 
@@ -21,30 +21,28 @@ def table_glob(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{{{name}.parquet}}"
 
 
-def incremental_ingest(spark: SparkSession, base: str) -> DataFrame:
-    folder = fresh_dir(spark, "incremental-mail")
-    query = incremental.start_mail_stream(spark, table_glob(base, "mail_messages"),
-                                          lambda: read_attachment_payloads(spark, base), folder,
-                                          f"{folder}/_checkpoint")
+def _streamed_mail(spark: SparkSession, base: str) -> ReportStore:
+    store = new_store(spark, "incremental-mail")
+    query = incremental.start_mail_stream(store, table_glob(base, "mail_messages"), table_glob(base, "mail_attachments"),
+                                          f"{store.folder}/_checkpoint")
     query.awaitTermination()
-    return incremental.read_batch_facts(spark, folder)
+    return store
+
+
+def incremental_ingest(spark: SparkSession, base: str) -> DataFrame:
+    return _streamed_mail(spark, base).facts()
 
 
 def streaming_run_summaries(spark: SparkSession, base: str) -> DataFrame:
-    folder = fresh_dir(spark, "incremental-mail")
-    query = incremental.start_mail_stream(spark, table_glob(base, "mail_messages"),
-                                          lambda: read_attachment_payloads(spark, base), folder,
-                                          f"{folder}/_checkpoint")
-    query.awaitTermination()
-    return incremental.read_stream_summaries(spark, folder)
+    """One row per loaded file over all batches' run summaries."""
+    return _streamed_mail(spark, base).stats()
 
 
 def incremental_ingest_landed(spark: SparkSession, base: str) -> DataFrame:
-    folder = fresh_dir(spark, "incremental-landed")
-    query = incremental.start_landed_stream(spark, table_glob(base, "landed_reports"), folder,
-                                            f"{folder}/_checkpoint")
+    store = new_store(spark, "incremental-landed")
+    query = incremental.start_landed_stream(store, table_glob(base, "landed_reports"), f"{store.folder}/_checkpoint")
     query.awaitTermination()
-    return incremental.read_batch_facts(spark, folder)
+    return store.facts()
 
 
 def streaming_active_ab_tests(spark: SparkSession, base: str) -> DataFrame:

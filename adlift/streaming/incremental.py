@@ -1,181 +1,78 @@
 """Incremental loads of the mailbox export and the landing folder.
 
-Each micro-batch is processed by ``foreachBatch`` and writes only below
-folders named for its batch id, with overwrite, so a batch replayed after a
-restart rewrites the same output instead of appending twice. A ledger of
-loaded files (message and attachment id, or path), also kept per batch id,
-makes every file load once: a batch loads the files that no earlier batch has
-recorded. The stream's checkpoint records which source files were read.
-
-A mail thread's messages may arrive in different batches, and a message from
-another sender is loaded when its thread holds a report mail. So every batch
-also keeps its messages, and selection runs over all messages seen so far;
-the ledger keeps that from loading anything twice.
+Each micro-batch is one load of a report store (see ``adlift.sources.store``). Its commit
+record carries the stream's id and the batch number, so a batch that is replayed after a restart
+does nothing if it was committed, and starts afresh if it was not. A new checkpoint on an old
+store loads nothing twice either: the store's ledger lists every file it holds.
+
+The mailbox is read as two streams, messages and payloads, in any order. The store keeps what
+is still missing its other half, so a batch reads new input and that state only.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from adlift.operators import ingest
-from adlift.plans.ingest_jobs import ingest_landed, load_files, run_summary
-from adlift.schemas import DEFAULT_SENDER, FACT_COLUMNS, FACT_SCHEMA, MIN_IMPS, REPORT_TABLES
-from adlift.session import materialize
-from adlift.sources import sinks
-
-
-class BatchFolders:
-    """Per-batch output folders of an incremental load."""
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def part(self, kind: str, batch_id: int) -> str:
-        return f"{self.folder}/{kind}/batch_id={batch_id}"
-
-    def earlier(self, spark: SparkSession, kind: str, batch_id: int, schema: str) -> DataFrame:
-        """Rows that batches before ``batch_id`` wrote (empty for the first batch).
+from adlift.plans.ingest_jobs import PAYLOAD_SCHEMA, load_landed, load_mail
+from adlift.schemas import DEFAULT_SENDER, LANDED_SCHEMA, MESSAGE_SCHEMA, MIN_IMPS
+from adlift.sources.store import ReportStore
 
-        Every batch writes each of its folders, empty or not, so from batch 1
-        on the folder exists.
-        """
-        full = f"{schema}, batch_id long"
-        if batch_id == 0:
-            return spark.createDataFrame([], full)
-        return spark.read.schema(full).parquet(f"{self.folder}/{kind}").filter(F.col("batch_id") < batch_id)
 
-    def all(self, spark: SparkSession, kind: str, schema: str) -> DataFrame:
-        """Rows of every batch; empty when the stream has not run a batch yet."""
-        full = f"{schema}, batch_id long"
-        try:
-            return spark.read.schema(full).parquet(f"{self.folder}/{kind}")
-        except AnalysisException:
-            return spark.createDataFrame([], full)
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """A name for a micro-batch that no other stream or restart from scratch repeats."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}/{batch_id}"
 
 
-def _now() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-
-
-def write_batch_facts(stored: DataFrame, folders: BatchFolders, batch_id: int) -> None:
-    """Overwrites this batch's share of the three report tables, partitioned by date."""
-    for name, tag in REPORT_TABLES:
-        part = stored.filter(F.col("report_type") == tag).select(*FACT_COLUMNS)
-        clustered = part.repartitionByRange(*sinks.CLUSTER_COLUMNS).sortWithinPartitions(*sinks.CLUSTER_COLUMNS)
-        clustered.write.mode("overwrite").partitionBy("date").parquet(folders.part(name, batch_id))
-
-
-def read_batch_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """All fact rows an incremental load stored, over all batches."""
-    folders = BatchFolders(folder)
-    parts = []
-    for name, _ in REPORT_TABLES:
-        try:
-            df = spark.read.schema(FACT_SCHEMA).parquet(f"{folders.folder}/{name}")
-        except AnalysisException:
-            df = spark.createDataFrame([], FACT_SCHEMA)
-        parts.append(df.select(*FACT_COLUMNS))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
-
+def _source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
 
-LEDGER_SCHEMA = "file_id string"
-STATS_SCHEMA = ("file_id string, message_id string, filename string, report_type string, total_rows long, "
-                "inserted_rows long, skipped_rows long, rejected_rows long, qualified_variants array<string>")
 
+def _start(stream: DataFrame, load, checkpoint: str, available_now: bool):
+    writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
-def mail_batch_loader(spark: SparkSession, read_payloads: Callable[[], DataFrame], folder: str,
-                      sender: str = DEFAULT_SENDER, min_imps: int = MIN_IMPS):
-    """The ``foreachBatch`` function of the incremental mailbox load.
 
-    ``read_payloads`` is called in every batch, so that payload files exported
-    since the last one are seen. A report whose payload is still missing stays
-    out of the ledger and loads with the first batch after its payload arrives.
-    """
-    folders = BatchFolders(folder)
+def start_mail_stream(store: ReportStore, messages_path: str, payloads_path: str, checkpoint: str,
+                      sender: str = DEFAULT_SENDER, min_imps: int = MIN_IMPS, max_files_per_trigger: int | None = None,
+                      available_now: bool = True):
+    """Starts the incremental mailbox load over exported message and payload files."""
+    payload_type = T.StructType.fromDDL(PAYLOAD_SCHEMA)
+    messages = _source(store.spark, messages_path, MESSAGE_SCHEMA, max_files_per_trigger).select(
+        F.struct("*").alias("message"), F.lit(None).cast(payload_type).alias("payload"))
+    arrived = _source(store.spark, payloads_path, payload_type, max_files_per_trigger).select(
+        F.lit(None).cast(MESSAGE_SCHEMA).alias("message"), F.struct("*").alias("payload"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        ts = _now()
-        batch.write.mode("overwrite").parquet(folders.part("messages", batch_id))
-        seen = spark.read.parquet(f"{folder}/messages").filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        ledger = folders.earlier(spark, "ledger", batch_id, LEDGER_SCHEMA)
-        run = ingest.mail_run(seen, read_payloads(), sender, None, None, None, per_thread=False,
-                              min_imps=min_imps, exclude=ledger)
-        loaded = materialize(run.loaded_files)
-        stats = load_files(run.parsed, loaded, F.lit(ts).cast("timestamp"),
-                           lambda stored: write_batch_facts(stored, folders, batch_id),
-                           folders.part("quarantine", batch_id), folders.part("stats", batch_id), "overwrite")
-        run_summary(stats, loaded, None, ts).write.mode("overwrite").parquet(folders.part("outbox", batch_id))
-        # The ledger is written last: a batch that stops before this point is replayed whole.
-        settled = run.candidates.filter("arrived").select("file_id").distinct()
-        settled.write.mode("overwrite").parquet(folders.part("ledger", batch_id))
-
-    return load
-
-
-def start_mail_stream(spark: SparkSession, messages_path: str, read_payloads: Callable[[], DataFrame], folder: str,
-                      checkpoint: str, sender: str = DEFAULT_SENDER, min_imps: int = MIN_IMPS,
-                      max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Starts the incremental mailbox load over the exported message files."""
-    from adlift.schemas import MESSAGE_SCHEMA
-
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(messages_path)
-    writer = stream.writeStream.foreachBatch(mail_batch_loader(spark, read_payloads, folder, sender, min_imps))
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+        load_mail(store, batch.filter("message IS NOT NULL").select("message.*"),
+                  batch.filter("payload IS NOT NULL").select("payload.*"), sender, min_imps,
+                  batch=batch_name(batch, batch_id))
 
+    return _start(messages.unionByName(arrived), load, checkpoint, available_now)
 
-def read_stream_summaries(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per loaded file over all batches' run summaries."""
-    return BatchFolders(folder).all(spark, "stats", STATS_SCHEMA).drop("batch_id")
 
-
-def landed_batch_loader(spark: SparkSession, folder: str, min_imps: int = MIN_IMPS):
-    """The ``foreachBatch`` function of the incremental landing-folder load."""
-    folders = BatchFolders(folder)
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        ts = _now()
-        ledger = folders.earlier(spark, "ledger", batch_id, LEDGER_SCHEMA)
-        new = materialize(batch.join(ledger.withColumnRenamed("file_id", "path"), "path", "left_anti"))
-        ingest_landed(new, F.lit(ts).cast("timestamp"), lambda stored: write_batch_facts(stored, folders, batch_id),
-                      folders.part("quarantine", batch_id), folders.part("stats", batch_id), "overwrite", min_imps)
-        stats = spark.read.parquet(folders.part("stats", batch_id))
-        loaded = stats.select("file_id", "filename", "report_type", F.lit(None).cast("string").alias("thread_id"),
-                              F.lit(None).cast("string").alias("message_id"))
-        run_summary(stats, loaded, None, ts).write.mode("overwrite").parquet(folders.part("outbox", batch_id))
-        new.select(F.col("path").alias("file_id")).write.mode("overwrite").parquet(folders.part("ledger", batch_id))
-
-    return load
-
-
-def start_landed_stream(spark: SparkSession, landed_path: str, folder: str, checkpoint: str,
-                        min_imps: int = MIN_IMPS, max_files_per_trigger: int | None = None,
-                        available_now: bool = True, source_format: str = "parquet"):
+def start_landed_stream(store: ReportStore, landed_path: str, checkpoint: str, min_imps: int = MIN_IMPS,
+                        max_files_per_trigger: int | None = None, available_now: bool = True,
+                        source_format: str = "parquet"):
     """Starts the incremental landing-folder load.
 
     ``source_format`` 'binaryFile' reads a live landing folder; 'parquet' reads
     exported file listings in the same layout.
     """
-    from adlift.schemas import LANDED_SCHEMA
-
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if source_format == "binaryFile":
-        stream = reader.format("binaryFile").option("recursiveFileLookup", "true").load(landed_path).select(
+        reader = store.spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        stream = reader.load(landed_path).select(
             "path", F.col("modificationTime").alias("modification_time"), "length", "content")
     else:
-        stream = reader.schema(LANDED_SCHEMA).parquet(landed_path)
-    writer = stream.writeStream.foreachBatch(landed_batch_loader(spark, folder, min_imps)).option(
-        "checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+        stream = _source(store.spark, landed_path, LANDED_SCHEMA, max_files_per_trigger)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        load_landed(store, batch, min_imps, batch=batch_name(batch, batch_id))
+
+    return _start(stream, load, checkpoint, available_now)

@@ -7,9 +7,12 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from adlift.operators import comparison as cmp
 from adlift.plans import ingest_jobs
-from adlift.schemas import MESSAGE_SCHEMA, REPORT_TABLES
+from adlift.schemas import REPORT_TABLES
+from adlift.sources.store import ReportStore
 from adlift.sources.tables import read_attachment_payloads, read_facts, read_messages
 from adlift.streaming import incremental, live_comparison
 from tests.helpers import assert_same_rows
@@ -34,81 +37,82 @@ def facts_without_time(df):
     return df.drop("ingest_timestamp").collect()
 
 
+@pytest.fixture(scope="module")
+def backfilled(spark, sf001):
+    return facts_without_time(ingest_jobs.backfill_mailbox_reports(spark, sf001))
+
+
 @pytest.fixture(scope="module")
 def mail_stream(spark, sf001, tmp_path_factory):
+    """A mailbox whose messages come in three files and payloads in two, each a batch."""
     root = str(tmp_path_factory.mktemp("mail"))
-    split_table(f"{sf001}/mail_messages.parquet", f"{root}/in", 3)
-    payloads = lambda: read_attachment_payloads(spark, sf001)
-    folder, checkpoint = f"{root}/out", f"{root}/checkpoint"
+    split_table(f"{sf001}/mail_messages.parquet", f"{root}/messages", 3)
+    split_table(f"{sf001}/mail_attachments.parquet", f"{root}/payloads", 2, reverse=True)
+    store = ReportStore(spark, f"{root}/out")
 
-    def run():
-        q = incremental.start_mail_stream(spark, f"{root}/in", payloads, folder, checkpoint, max_files_per_trigger=1)
-        q.awaitTermination()
-        return q
+    def run(checkpoint="checkpoint", **options):
+        query = incremental.start_mail_stream(store, f"{root}/messages", f"{root}/payloads", f"{root}/{checkpoint}", **options)
+        query.awaitTermination()
 
-    run()
-    return root, folder, payloads, run
+    run(max_files_per_trigger=1)
+    return root, store, run
 
 
-def test_incremental_equals_backfill(spark, sf001, mail_stream):
-    _, folder, _, _ = mail_stream
-    expected = ingest_jobs.backfill_mailbox_reports(spark, sf001)
-    assert_same_rows(facts_without_time(incremental.read_batch_facts(spark, folder)), facts_without_time(expected))
+def test_incremental_equals_backfill(mail_stream, backfilled):
+    assert_same_rows(facts_without_time(mail_stream[1].facts()), backfilled)
 
 
-def test_one_summary_per_loaded_file(spark, mail_stream):
-    _, folder, _, _ = mail_stream
-    summaries = incremental.read_stream_summaries(spark, folder).collect()
+def test_one_summary_per_loaded_file(mail_stream):
+    summaries = mail_stream[1].stats().collect()
     assert len({r.file_id for r in summaries}) == len(summaries)
     for r in summaries:
         assert r.total_rows == r.inserted_rows + r.skipped_rows
 
 
-def test_restart_and_replay_add_nothing(spark, mail_stream):
-    root, folder, payloads, run = mail_stream
-    before = incremental.read_batch_facts(spark, folder).count()
+def test_restart_reexport_and_new_checkpoint_add_nothing(sf001, mail_stream, backfilled):
+    root, store, run = mail_stream
     run()
-    assert incremental.read_batch_facts(spark, folder).count() == before
-    # A replay receives the batch's rows again from the source, not from the output folder.
-    rows = spark.read.parquet(f"{folder}/messages/batch_id=1").drop("batch_id").collect()
-    batch = spark.createDataFrame(rows, MESSAGE_SCHEMA)
-    incremental.mail_batch_loader(spark, payloads, folder)(batch, 1)
-    assert incremental.read_batch_facts(spark, folder).count() == before
-
-
-def test_reexport_loads_nothing_new_id_loads_again(spark, sf001, mail_stream):
-    root, folder, payloads, _ = mail_stream
-    before = incremental.read_batch_facts(spark, folder).count()
-    # Re-export of messages already loaded: same ids, nothing new to load.
-    pq.write_table(pq.read_table(f"{sf001}/mail_messages.parquet").slice(0, 3), f"{root}/in/part-900.parquet")
-    q = incremental.start_mail_stream(spark, f"{root}/in", payloads, folder, f"{root}/checkpoint")
-    q.awaitTermination()
-    assert incremental.read_batch_facts(spark, folder).count() == before
+    pq.write_table(pq.read_table(f"{sf001}/mail_messages.parquet").slice(0, 3), f"{root}/messages/part-900.parquet")
+    run()
+    assert store.facts().count() == len(backfilled)
+    run("other-checkpoint")
+    assert store.facts().count() == len(backfilled)
+
+
+def test_any_split_over_runs_gives_the_same_rows(spark, sf001, tmp_path, backfilled):
+    messages, payloads = read_messages(spark, sf001), read_attachment_payloads(spark, sf001)
+    half = F.xxhash64("message_id") % 2 == 0
+    store = ReportStore(spark, str(tmp_path))
+    # Payloads without their messages, messages without their payloads, then the other halves.
+    for some_messages, some_payloads in ((~half, half), (half, F.lit(False)), (F.lit(False), ~half)):
+        ingest_jobs.load_mail(store, messages.filter(some_messages), payloads.filter(some_payloads))
+    assert_same_rows(facts_without_time(store.facts()), backfilled)
+    assert store.read_latest("waiting_payloads", "mail", ingest_jobs.PAYLOAD_SCHEMA).join(
+        messages, "message_id", "left_semi").isEmpty()
 
 
-def test_payloads_that_arrive_late_load_once(spark, sf001, tmp_path):
+def test_a_load_without_commit_is_invisible_and_a_committed_batch_runs_once(spark, sf001, tmp_path, monkeypatch, backfilled):
     messages, payloads = read_messages(spark, sf001), read_attachment_payloads(spark, sf001)
-    exported = iter([payloads.limit(0), payloads, payloads])
-    load = incremental.mail_batch_loader(spark, lambda: next(exported), str(tmp_path))
-    load(messages, 0)
-    assert incremental.read_batch_facts(spark, str(tmp_path)).count() == 0
-    load(messages.limit(0), 1)
-    load(messages.limit(0), 2)
-    expected = ingest_jobs.backfill_mailbox_reports(spark, sf001)
-    got = incremental.read_batch_facts(spark, str(tmp_path))
-    assert_same_rows(facts_without_time(got), facts_without_time(expected))
+    store = ReportStore(spark, str(tmp_path))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ReportStore, "commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ingest_jobs.load_mail(store, messages, payloads, batch="stream/0")
+    assert store.facts().count() == 0 and store.ledger().count() == 0
+    for _ in range(2):
+        ingest_jobs.load_mail(store, messages, payloads, batch="stream/0")
+    assert_same_rows(facts_without_time(store.facts()), backfilled)
+    assert store.commits().count() == 1
 
 
 def test_landed_stream_equals_batch(spark, sf001, tmp_path):
     split_table(f"{sf001}/landed_reports.parquet", f"{tmp_path}/in", 3)
-    q = incremental.start_landed_stream(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/cp",
-                                        max_files_per_trigger=1)
-    q.awaitTermination()
-    got = incremental.read_batch_facts(spark, f"{tmp_path}/out")
-    assert_same_rows(facts_without_time(got), facts_without_time(ingest_jobs.ingest_landed_reports(spark, sf001)))
-    q = incremental.start_landed_stream(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/cp")
-    q.awaitTermination()
-    assert incremental.read_batch_facts(spark, f"{tmp_path}/out").count() == got.count()
+    store = ReportStore(spark, f"{tmp_path}/out")
+    for checkpoint in ("cp", "cp", "new-cp"):
+        incremental.start_landed_stream(store, f"{tmp_path}/in", f"{tmp_path}/{checkpoint}",
+                                        max_files_per_trigger=1).awaitTermination()
+    expected = facts_without_time(ingest_jobs.ingest_landed_reports(spark, sf001))
+    assert_same_rows(facts_without_time(store.facts()), expected)
 
 
 def test_live_comparison_equals_batch(spark, odd, tmp_path):

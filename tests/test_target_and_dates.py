@@ -8,18 +8,29 @@ from adlift.operators import breakdowns
 from adlift.operators import comparison as cmp
 from adlift.plans import ingest_jobs
 from adlift.schemas import FACT_SCHEMA
-from adlift.sources import sinks
-
-
-def test_two_runs_into_one_target_then_the_comparison(spark, sf001, tmp_path):
-    key = lambda df: sorted((r.report_type, r.test_key, r.has_significant_delta) for r in df.collect())
-    counts, tests = [], []
-    for _ in range(2):
-        target = ingest_jobs.lasting_target(spark, "adlift_lasting", str(tmp_path))
-        counts.append(ingest_jobs.ingest_reports(spark, sf001, target=target).count())
-        tests.append(key(cmp.active_ab_tests(sinks.read_written_facts(spark, "adlift_lasting"))))
-    assert counts[0] > 0 and counts[1] == 2 * counts[0]
-    assert tests[0] == tests[1]
+from adlift.sources.store import ReportStore
+from adlift.sources.tables import read_attachment_payloads, read_facts, read_messages, read_report_tables
+from tests.helpers import assert_same_rows
+
+
+def test_the_daily_job_loads_each_report_once(spark, sf001, tmp_path):
+    store = ReportStore(spark, str(tmp_path))
+    first = ingest_jobs.ingest_reports(spark, sf001, store=store).count()
+    assert first > 0 and ingest_jobs.ingest_reports(spark, sf001, store=store).count() == first
+    got = ingest_jobs.load_mailbox_and_compare(spark, sf001, store=store).collect()
+    # History and all received reports, put together without a store.
+    loaded = ingest_jobs.backfill_mailbox_reports(spark, sf001)
+    expected = cmp.active_ab_tests(read_facts(spark, sf001).unionByName(loaded)).collect()
+    assert_same_rows(got, expected)
+    assert_same_rows(ingest_jobs.load_mailbox_and_compare(spark, sf001, store=store).collect(), expected)
+
+
+def test_the_daily_job_with_an_empty_mailbox_is_the_comparison(spark, odd, tmp_path):
+    store = ReportStore(spark, str(tmp_path))
+    ingest_jobs.load_history(store, *read_report_tables(spark, odd))
+    ingest_jobs.load_mail(store, read_messages(spark, odd).limit(0), read_attachment_payloads(spark, odd).limit(0))
+    got = cmp.active_ab_tests(cmp.union_reports(*store.report_tables()))
+    assert_same_rows(got.collect(), cmp.active_ab_tests(read_facts(spark, odd)).collect())
 
 
 def test_a_far_date_is_one_more_report_date(spark):
