@@ -28,10 +28,14 @@ class ParsedReports:
     qualified: DataFrame
 
 
-def parse_reports(csvs: DataFrame, fold_case: bool = False, min_imps: int = MIN_IMPS) -> ParsedReports:
-    """Parses report CSVs (``file_id``, ``csv``) through to evaluated fact rows."""
-    lines = materialize(parsing.split_report_lines(csvs))
-    info = parsing.header_info(lines)
+def parse_reports(blocks: DataFrame, fold_case: bool = False, min_imps: int = MIN_IMPS) -> ParsedReports:
+    """Parses report CSVs in blocks of whole lines through to evaluated fact rows.
+
+    ``blocks`` (file_id, block_no, first_line_no, csv) is read twice, so it should be a
+    written table: once for what is known per file, once for the records.
+    """
+    lines = parsing.split_report_lines(blocks)
+    info = materialize(parsing.header_info(lines))
     parsed = materialize(parsing.parsed_records(parsing.record_texts(lines, info)))
     layout = materialize(parsing.file_layout(parsed, info))
     bindings = parsing.file_bindings(layout, fold_case)
@@ -41,45 +45,45 @@ def parse_reports(csvs: DataFrame, fold_case: bool = False, min_imps: int = MIN_
     return ParsedReports(lines, info, parsed, layout, bindings, records, values, evaluated, qualified)
 
 
-def report_csvs(extracted: DataFrame) -> DataFrame:
-    return extracted.filter(F.col("status") == "ok").select("file_id", "csv")
+def loadable_blocks(blocks: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """The blocks of reports that were read to their end, of ``files`` (file_id) if given."""
+    good = blocks.filter(F.col("status") == "ok").select("file_id")
+    if files is not None:
+        good = good.join(files.select("file_id"), "file_id", "left_semi")
+    return blocks.join(good, "file_id", "left_semi").drop("status")
 
 
 def mail_report_csvs(messages: DataFrame, attachment_rows: DataFrame) -> DataFrame:
-    """CSV bytes of every report part of every message that decodes and unpacks."""
-    parts = mailbox.list_report_attachments(messages)
-    decoded = materialize(payloads.read_attachments(parts, attachment_rows))
-    return report_csvs(payloads.extract_report_csv(decoded.filter(F.col("status") == "ok")))
+    """The report of every report part of every message that decodes and unpacks, in blocks."""
+    decoded = payloads.read_attachments(mailbox.list_report_attachments(messages), attachment_rows)
+    return loadable_blocks(materialize(payloads.report_blocks(decoded)))
 
 
 def landed_report_csvs(landed: DataFrame) -> DataFrame:
-    return report_csvs(payloads.extract_report_csv(payloads.landed_report_files(landed)))
+    return loadable_blocks(materialize(payloads.report_blocks(payloads.landed_report_files(landed))))
 
 
 def candidate_outcomes(parts: DataFrame, attachment_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(classified report parts with their file's outcome, extracted CSVs).
-
-    Export repeats of a part count once. status is extract_report_csv's
-    status, or 'error' when the payload is missing or not base64; error names
-    the failing stage (payload or archive), and arrived tells whether there is a
-    payload at all. The parts, their decoded payloads
-    and the extracted CSVs are each written once, so the attachment table is
-    scanned once and every archive is inflated once.
+    """(classified report parts with their file's outcome, their reports in blocks).
+
+    Export repeats of a part count once. status is ok, no_csv or error, which includes a
+    payload that is missing or not base64; error names the failing stage (payload or archive),
+    and arrived tells whether there is a payload at all. The parts and the blocks are each
+    written once, so the attachment table is scanned once and every archive is inflated once.
     """
     parts = materialize(parts.dropDuplicates(["message_id", "part_no"]).withColumn(
         "file_id", payloads.file_id(F.col("message_id"), F.col("attachment_id"))
     ))
-    decoded = materialize(payloads.read_attachments(parts, attachment_rows))
-    extracted = materialize(payloads.extract_report_csv(decoded.filter(F.col("status") == "ok")))
-    outcome = decoded.select("file_id", F.col("status").alias("_read")).join(
-        extracted.select("file_id", F.col("status").alias("_extract")), "file_id", "left"
-    )
+    blocks = materialize(payloads.report_blocks(payloads.read_attachments(parts, attachment_rows)))
+    outcome = blocks.filter(F.col("status").isNotNull()).select("file_id", F.col("status").alias("_status"))
     joined = parts.join(outcome, "file_id", "left")
-    failed_read = F.col("_read").isNull() | (F.col("_read") == "error")
-    status = F.when(failed_read, "error").otherwise(F.col("_extract"))
-    error = F.when(failed_read, "payload").when(F.col("_extract") == "error", "archive")
-    candidates = joined.withColumns({"status": status, "error": error, "arrived": F.col("_read").isNotNull()})
-    return candidates.drop("_read", "_extract"), extracted
+    unread = F.col("_status").isNull() | (F.col("_status") == "unreadable")
+    candidates = joined.withColumns({
+        "status": F.when(unread, "error").otherwise(F.col("_status")),
+        "error": F.when(unread, "payload").when(F.col("_status") == "error", "archive"),
+        "arrived": F.col("_status").isNotNull(),
+    })
+    return candidates.drop("_status"), blocks
 
 
 def first_report_per_thread(candidates: DataFrame) -> DataFrame:
@@ -118,19 +122,19 @@ def isolate_failed_threads(chosen: DataFrame, layout: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SelectedReports:
-    """The threads of a mailbox run, their report parts, the extracted CSVs and the chosen reports."""
+    """The threads of a mailbox run, their report parts, the reports in blocks and the chosen ones."""
 
     threads: DataFrame
     candidates: DataFrame
-    extracted: DataFrame
+    blocks: DataFrame
     chosen: DataFrame
 
 
-def every_report(candidates: DataFrame, extracted: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(candidates, extracted, chosen) with every distinct attachment chosen that has a CSV or fails."""
+def every_report(candidates: DataFrame, blocks: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(candidates, blocks, chosen) with every distinct attachment chosen that has a CSV or fails."""
     fields = ["thread_id", "position", "part_no", "message_id", "filename", "report_type", "status", "error"]
     chosen = candidates.filter(F.col("status") != "no_csv").groupBy("file_id").agg(F.min(F.struct(*fields)).alias("c"))
-    return candidates, extracted, chosen.select("file_id", "c.*")
+    return candidates, blocks, chosen.select("file_id", "c.*")
 
 
 def select_reports(messages: DataFrame, attachment_rows: DataFrame, sender: str, as_of: str | None,
@@ -147,9 +151,9 @@ def select_reports(messages: DataFrame, attachment_rows: DataFrame, sender: str,
                else mailbox.matched_threads(matches))
     expanded = mailbox.expand_threads(messages, threads)
     parts = mailbox.classify_report_type(mailbox.list_report_attachments(expanded))
-    candidates, extracted = candidate_outcomes(parts, attachment_rows)
-    chosen = first_report_per_thread(candidates) if per_thread else every_report(candidates, extracted)[2]
-    return SelectedReports(threads, candidates, extracted, chosen)
+    candidates, blocks = candidate_outcomes(parts, attachment_rows)
+    chosen = first_report_per_thread(candidates) if per_thread else every_report(candidates, blocks)[2]
+    return SelectedReports(threads, candidates, blocks, chosen)
 
 
 @dataclass(frozen=True)
@@ -164,11 +168,10 @@ class MailRun:
     loaded_files: DataFrame
 
 
-def parse_chosen(candidates: DataFrame, extracted: DataFrame, chosen: DataFrame, threads: DataFrame | None = None,
+def parse_chosen(candidates: DataFrame, blocks: DataFrame, chosen: DataFrame, threads: DataFrame | None = None,
                  fold_case: bool = False, min_imps: int = MIN_IMPS) -> MailRun:
     """Parses the chosen reports and tells which of them can be loaded."""
-    csvs = report_csvs(extracted).join(chosen.filter(F.col("status") == "ok").select("file_id"), "file_id", "left_semi")
-    parsed = parse_reports(csvs, fold_case, min_imps)
+    parsed = parse_reports(loadable_blocks(blocks, chosen), fold_case, min_imps)
     isolated = isolate_failed_threads(chosen, parsed.layout)
     return MailRun(threads, candidates, chosen, isolated, parsed, isolated.filter(F.col("outcome") == "ok"))
 
@@ -178,4 +181,4 @@ def mail_run(messages: DataFrame, attachment_rows: DataFrame, sender: str, as_of
              fold_case: bool = False, min_imps: int = MIN_IMPS) -> MailRun:
     """Selects the run's threads and reports (see ``select_reports``) and parses them."""
     selected = select_reports(messages, attachment_rows, sender, as_of, lookback_days, max_threads, per_thread)
-    return parse_chosen(selected.candidates, selected.extracted, selected.chosen, selected.threads, fold_case, min_imps)
+    return parse_chosen(selected.candidates, selected.blocks, selected.chosen, selected.threads, fold_case, min_imps)

@@ -23,14 +23,13 @@ from adlift.functions.text import contains_text, unicode_trim
 from adlift.schemas import FIELD_ALIASES, HEADER_SCAN_LINES, REPORT_FIELDS
 
 
-def split_report_lines(csvs: DataFrame) -> DataFrame:
-    """(file_id, line_no, line): the UTF-8 text (invalid bytes as U+FFFD) split at
-    LF, a CR just before an LF removed; empty lines and the piece after a final
-    LF included."""
+def split_report_lines(blocks: DataFrame) -> DataFrame:
+    """(file_id, block_no, line_no, line): the UTF-8 text (invalid bytes as U+FFFD) split at
+    LF, a CR just before an LF removed; empty lines and the piece after a final LF
+    included. ``blocks`` hold whole lines, so each is split by itself."""
     text = F.make_valid_utf8(F.col("csv").cast("string"))
-    return csvs.select("file_id", F.posexplode(F.split(text, r"\r?\n", -1)).alias("line_no", "line")).select(
-        "file_id", F.col("line_no").cast("long").alias("line_no"), "line"
-    )
+    lines = blocks.select("file_id", "block_no", "first_line_no", F.posexplode(F.split(text, r"\r?\n", -1)).alias("at", "line"))
+    return lines.select("file_id", "block_no", (F.col("first_line_no") + F.col("at")).alias("line_no"), "line")
 
 
 def header_info(lines: DataFrame, scan: int = HEADER_SCAN_LINES) -> DataFrame:
@@ -72,12 +71,11 @@ def locate_header(info: DataFrame) -> DataFrame:
 
 
 def record_texts(lines: DataFrame, info: DataFrame) -> DataFrame:
-    """(file_id, line_no, record) from each file's start line on; blank lines
-    yield no record. Files with an unclosed quote yield nothing.
+    """(file_id, line_no, record) from each file's start line on; empty lines and lines of
+    white space yield no record. Files with an unclosed quote yield nothing.
 
-    Only files with an odd-quote line after the start need a window over their
-    lines (running quote parity); the others map each non-blank line to one
-    record without any shuffle of their lines.
+    Only files with an odd-quote line after the start need the running quote parity of their
+    lines; the others map each line to one record without any shuffle.
     """
     body = lines.join(
         info.filter(~F.col("unclosed_quote")).select("file_id", "start_line_no", "multiline"), "file_id"
@@ -85,22 +83,36 @@ def record_texts(lines: DataFrame, info: DataFrame) -> DataFrame:
     simple = body.filter(~F.col("multiline") & ~is_blank(F.col("line"))).select(
         "file_id", "line_no", F.col("line").alias("record")
     )
-    multi = body.filter(F.col("multiline")).select("file_id", "line_no", "line")
-    by_line = Window.partitionBy("file_id").orderBy("line_no")
-    before = by_line.rowsBetween(Window.unboundedPreceding, -1)
-    open_before = F.coalesce(F.sum((quote_count(F.col("line")) % 2).cast("long")).over(before), F.lit(0)) % 2 == 1
-    marked = multi.withColumn("_open", open_before).filter(F.col("_open") | ~is_blank(F.col("line")))
-    starts = marked.withColumn(
-        "_record", F.max(F.when(~F.col("_open"), F.col("line_no"))).over(
-            by_line.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    joined = starts.groupBy("file_id", "_record").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines")
-    ).select(
-        "file_id", F.col("_record").alias("line_no"),
-        F.array_join(F.transform("_lines", lambda x: x["line"]), "\n").alias("record"),
+    multi = body.filter(F.col("multiline")).select("file_id", "block_no", "line_no", "line")
+    return simple.unionByName(_joined_records(multi))
+
+
+def _joined_records(lines: DataFrame) -> DataFrame:
+    """Records of files whose quoted fields hold line breaks, their lines joined with LF.
+
+    Each block counts its own quotes. Sums over the blocks before it, one row each, tell
+    whether it starts inside a quoted field and in which line that record began, so all
+    blocks of a file are worked on at once.
+    """
+    odd = (quote_count(F.col("line")) % 2).cast("long")
+    earlier_blocks = Window.partitionBy("file_id").orderBy("block_no").rowsBetween(Window.unboundedPreceding, -1)
+    in_block = Window.partitionBy("file_id", "block_no").orderBy("line_no")
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    quotes = lines.groupBy("file_id", "block_no").agg(F.sum(odd).alias("_odd")).select(
+        "file_id", "block_no", F.coalesce(F.sum("_odd").over(earlier_blocks), F.lit(0)).alias("_odd_before"))
+    is_open = (F.col("_odd_before") + F.coalesce(F.sum(odd).over(before), F.lit(0))) % 2 == 1
+    marked = lines.join(quotes, ["file_id", "block_no"]).withColumn("_open", is_open).filter(
+        F.col("_open") | ~is_blank(F.col("line")))
+    start = F.when(~F.col("_open"), F.col("line_no"))
+    begun = marked.groupBy("file_id", "block_no").agg(F.max(start).alias("_last")).select(
+        "file_id", "block_no", F.max("_last").over(earlier_blocks).alias("_begun"))
+    own = F.max(start).over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    records = marked.withColumn("_own", own).join(begun, ["file_id", "block_no"]).groupBy(
+        "file_id", F.coalesce("_own", "_begun").alias("line_no")
+    ).agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines"))
+    return records.select(
+        "file_id", "line_no", F.array_join(F.transform("_lines", lambda x: x["line"]), "\n").alias("record")
     )
-    return simple.unionByName(joined)
 
 
 def parsed_records(records: DataFrame) -> DataFrame:

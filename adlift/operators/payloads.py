@@ -1,9 +1,9 @@
 """Attachment payloads: base64 decoding and taking the CSV out of ZIP archives.
 
-Decoding runs in the JVM. Only ZIP archives go through Python (``zipfile``),
-one archive at a time per task; CSV payloads pass through without leaving the
-JVM. An archive cannot be split, so its inflation is serial, but archives are
-spread over tasks like any other rows.
+Decoding runs in the JVM, archives are read in Python. An archive cannot be split, so its
+inflation is serial, but it streams: ``report_blocks`` writes the CSV as blocks of whole lines
+while it inflates. A task thus holds one block of a report at a time, whatever the report's
+size, and later steps spread the blocks over tasks.
 """
 
 from __future__ import annotations
@@ -28,6 +28,12 @@ EXTRACT_SCHEMA = T.StructType(
 )
 
 
+#: Bytes of a report that one row holds; a longer line makes a longer block.
+BLOCK_BYTES = 8 * 1024 * 1024
+
+BLOCK_SCHEMA = "file_id string, block_no int, first_line_no long, csv binary, status string"
+
+
 def file_id(message_id, attachment_id):
     return F.concat_ws("/", message_id, attachment_id)
 
@@ -99,6 +105,81 @@ def _unzipper():
     return unzip_batches
 
 
+def _block_reader(block_bytes: int):
+    """The step that cuts reports into blocks; a closure like the archive step."""
+
+    def open_report(filename, content):
+        """The report's byte stream, or None if an archive holds none."""
+        import io
+        import zipfile
+
+        if filename.lower().endswith(".csv"):
+            return io.BytesIO(content)
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        named = (i for i in archive.infolist() if not i.is_dir() and i.filename.lower().endswith(".csv"))
+        entry = next(named, None)
+        return archive.open(entry) if entry else None
+
+    def whole_lines(stream):
+        """Blocks that end at a line break, which is left out; the last holds what follows it."""
+        held, chunk = [], stream.read(block_bytes)
+        while following := stream.read(block_bytes):
+            end = chunk.rfind(b"\n")
+            if end < 0:
+                held.append(chunk)
+            else:
+                yield b"".join([*held, chunk[:end]]).removesuffix(b"\r")
+                held = [chunk[end + 1 :]]
+            chunk = following
+        yield b"".join([*held, chunk])
+
+    def file_blocks(filename, content):
+        """(block_no, first_line_no, csv, status); the last row of a file has the status."""
+        number, line_no, last = 0, 0, None
+        try:
+            stream = open_report(filename, content)
+            if stream is None:
+                yield 0, 0, None, "no_csv"
+                return
+            for block in whole_lines(stream):
+                if last is not None:
+                    yield number, line_no, last, None
+                    number, line_no = number + 1, line_no + last.count(b"\n") + 1
+                last = block
+        except Exception:  # a broken archive fails its own file only
+            yield number, line_no, None, "error"
+            return
+        yield number, line_no, last, "ok"
+
+    def read(batches):
+        import pyarrow as pa
+
+        names = ["file_id", "block_no", "first_line_no", "csv", "status"]
+        types = [pa.string(), pa.int32(), pa.int64(), pa.binary(), pa.string()]
+        for batch in batches:
+            for i in range(batch.num_rows):
+                file, filename, content = (batch.column(c)[i].as_py() for c in range(3))
+                rows = [(0, 0, None, "unreadable")] if content is None else file_blocks(filename, content)
+                for row in rows:
+                    yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip((file, *row), types)], names)
+
+    return read
+
+
+def report_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The CSV report of each file (file_id, filename, content) in blocks of whole lines.
+
+    The last row of each file has a status: ok, no_csv, error (broken archive) or unreadable
+    (no content). An error can come after blocks, so only blocks of ok files count.
+    """
+    return files.select("file_id", "filename", "content").mapInArrow(_block_reader(block_bytes), BLOCK_SCHEMA)
+
+
+def blocks_of_whole_files(csvs: DataFrame) -> DataFrame:
+    """Reports that are held as one value each (file_id, csv), as one block each."""
+    return csvs.select("file_id", F.lit(0).alias("block_no"), F.lit(0).cast("long").alias("first_line_no"), "csv")
+
+
 def extract_report_csv(files: DataFrame) -> DataFrame:
     """The CSV report of each decoded file: a .csv passes through, a .zip yields
     its first non-directory entry ending in .csv (status ok, no_csv or error)."""

@@ -208,13 +208,12 @@ def emit_run_summary(spark: SparkSession, base: str, sender: str = DEFAULT_SENDE
 
 
 def landed_files(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(classified report files of the landing folder, their extracted CSVs)."""
+    """(classified report files of the landing folder, their reports in blocks)."""
     files = payloads.landed_report_files(landed)
     typed = files.withColumn("report_type", mailbox.report_type_of(F.lower(F.col("filename")))).filter(
         F.col("report_type").isNotNull()
     )
-    extracted = payloads.extract_report_csv(typed.select("file_id", "filename", "content", "status"))
-    return typed.select("file_id", "filename", "report_type"), extracted
+    return typed.select("file_id", "filename", "report_type"), payloads.report_blocks(typed)
 
 
 def load_landed(store: ReportStore, landed: DataFrame, min_imps: int = MIN_IMPS, ingest_ts: str | None = None,
@@ -224,8 +223,8 @@ def load_landed(store: ReportStore, landed: DataFrame, min_imps: int = MIN_IMPS,
         return
     ingest_ts, load = ingest_ts or now(), store.new_load()
     new = landed.join(store.ledger().withColumnRenamed("file_id", "path"), "path", "left_anti")
-    typed, extracted = landed_files(new)
-    parsed = ingest.parse_reports(ingest.report_csvs(materialize(extracted)), min_imps=min_imps)
+    typed, blocks = landed_files(new)
+    parsed = ingest.parse_reports(ingest.loadable_blocks(materialize(blocks)), min_imps=min_imps)
     good = parsed.layout.filter(~F.col("csv_error")).select("file_id")
     files = materialize(typed.join(good, "file_id", "left_semi").withColumn("message_id", F.lit(None).cast("string")))
     stats = store_files(store, load, parsed, files, ingest_ts)

@@ -21,7 +21,7 @@ def _parsed(spark: SparkSession, base: str) -> ingest.ParsedReports:
 
 
 def split_report_lines(spark: SparkSession, base: str) -> DataFrame:
-    return parsing.split_report_lines(all_report_csvs(spark, base))
+    return parsing.split_report_lines(all_report_csvs(spark, base)).drop("block_no")
 
 
 def locate_header(spark: SparkSession, base: str) -> DataFrame:
@@ -80,12 +80,9 @@ def header_layout_census(spark: SparkSession, base: str) -> DataFrame:
         F.array(*[F.when(F.col(f"{f}_idx").isNotNull(), F.lit(f)) for f in REPORT_FIELDS]), lambda x: x.isNotNull()
     )
     header = F.regexp_replace(F.col("header"), "\\A\\x{FEFF}", "")
-    per_file = p.layout.join(p.bindings, "file_id").select(
-        "file_id", header.alias("header"), "found", bound.alias("bound_fields")
-    )
-    return per_file.groupBy("header", "found").agg(
-        F.count(F.lit(1)).alias("files"), F.min("bound_fields").alias("bound_fields")
-    ).withColumn("imps_bound", F.array_contains("bound_fields", "imps"))
+    per_file = p.layout.join(p.bindings, "file_id").select(header.alias("header"), "found", bound.alias("bound_fields"))
+    return per_file.groupBy("header", "found", "bound_fields").agg(F.count(F.lit(1)).alias("files")).select(
+        "header", "found", "files", "bound_fields", F.array_contains("bound_fields", "imps").alias("imps_bound"))
 
 
 def skipped_report_files(spark: SparkSession, base: str) -> DataFrame:

@@ -117,9 +117,9 @@ def test_header_layout_census(spark, reports):
     for r in parsed.values():
         header = r["header"][1:] if r["header"] and r["header"].startswith("\ufeff") else r["header"]
         fields = [f for f in bf.FIELDS if r["bindings"][f][0] is not None]
-        files, bound = groups.get((header, r["found"]), (0, fields))
-        groups[(header, r["found"])] = (files + 1, min(bound, fields))
-    expected = [(h, found, n, bound, "imps" in bound) for (h, found), (n, bound) in groups.items()]
+        key = (header, r["found"], tuple(fields))
+        groups[key] = groups.get(key, 0) + 1
+    expected = [(h, found, n, list(bound), "imps" in bound) for (h, found, bound), n in groups.items()]
     assert_same_rows(parsing_jobs.header_layout_census(spark, base).collect(), expected)
 
 

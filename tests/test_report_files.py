@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from adlift.operators import comparison as cmp
-from adlift.operators import ingest, parsing, rows
+from adlift.operators import ingest, parsing, payloads, rows
 from tests import brute_force as bf
+from tests.helpers import assert_same_rows
 
 # A made-up report: preamble, header, records with decorated numbers, a blank
 # line, a short record, a US-style date, an unqualified tag and an empty tag.
@@ -30,7 +33,7 @@ Date,Debug,Site,Size,Format,Imps.,Clicks,CTR,RPM,CPM,Revenue
 
 def parse(spark, files: dict[str, bytes], fold_case: bool = False):
     df = spark.createDataFrame([(k, bytearray(v)) for k, v in files.items()], "file_id string, csv binary")
-    return ingest.parse_reports(df, fold_case)
+    return ingest.parse_reports(payloads.blocks_of_whole_files(df), fold_case)
 
 
 def test_sample_report(spark):
@@ -171,3 +174,29 @@ def test_lines_round_trip(spark, odd_parse):
     for key, data in ODD_FILES.items():
         text = "\n".join(line for _, line in sorted(got[key]))
         assert text == data.decode("utf-8", errors="replace").replace("\r\n", "\n"), key
+
+
+@pytest.mark.parametrize("block_bytes", [7, 64, 1000])
+def test_blocks_of_any_size_parse_like_the_whole_file(spark, block_bytes):
+    # Made-up reports: quoted line breaks that span many blocks, CRLF, and blank lines inside and outside quotes.
+    quoted = 'a "preamble\r\nDate,Debug,Imps.\r\n' + "".join(
+        f'2024-01-0{i % 9 + 1},"t / {i} / a\r\n\n  \nb, ""x"" ","{i},000"\r\n\r\n \n' for i in range(40))
+    files = {"plain.csv": SAMPLE.encode(), "quoted.csv": quoted.encode(), "open.csv": (quoted + '"').encode(),
+             "empty.csv": b"", "long.csv": b"debug,imps\n" + b"x" * 500 + b",3\n"}
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("readme.txt", "none")
+        archive.writestr("in/REPORT.CSV", quoted)
+    cut = packed.getvalue()
+    packed_files = {**files, "packed.zip": cut, "cut.zip": cut[:-30]}
+    rows_ = [(k, k, bytearray(v)) for k, v in packed_files.items()] + [("none.csv", "none.csv", None)]
+    df = spark.createDataFrame(rows_, "file_id string, filename string, content binary")
+    blocks = payloads.report_blocks(df, block_bytes).cache()
+    status = {r.file_id: r.status for r in blocks.filter("status IS NOT NULL").collect()}
+    assert status == {**dict.fromkeys(packed_files, "ok"), "cut.zip": "error", "none.csv": "unreadable"}
+    assert blocks.filter("file_id = 'packed.zip'").count() > (1 if block_bytes < 1000 else 0)
+    by_block = ingest.parse_reports(ingest.loadable_blocks(blocks))
+    whole = parse(spark, {**files, "packed.zip": quoted.encode()})
+    for name in ("info", "parsed", "layout", "evaluated"):
+        assert_same_rows(getattr(by_block, name).collect(), getattr(whole, name).collect())
+    assert by_block.records.filter("file_id = 'quoted.csv'").count() == 40
