@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlift.operators import audits, breakdowns
+from adlift.operators import allocation, audits, breakdowns, significance
 from adlift.sources.tables import read_facts, read_report_tables
 
 
@@ -70,8 +70,6 @@ def flag_onset_dates(spark: SparkSession, base: str) -> DataFrame:
 
 def sample_ratio_check(spark: SparkSession, base: str) -> DataFrame:
     """Per test arm: impression share against the share its tag weight promises."""
-    from adlift.operators import allocation
-
     return allocation.sample_ratio_check(read_facts(spark, base))
 
 
@@ -82,6 +80,24 @@ def variant_daily_trend(spark: SparkSession, base: str) -> DataFrame:
 
 def delta_confidence_intervals(spark: SparkSession, base: str) -> DataFrame:
     """Per compared test and measure: the change of the mean with a 95% interval."""
-    from adlift.operators import significance
-
     return significance.delta_confidence_intervals(read_facts(spark, base))
+
+
+def test_power_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per compared test and measure: the smallest change that its rows could show."""
+    return significance.test_power_summary(read_facts(spark, base))
+
+
+def false_discovery_control(spark: SparkSession, base: str) -> DataFrame:
+    """Which changes stay credible when all tests are judged together."""
+    return significance.false_discovery_control(read_facts(spark, base))
+
+
+def site_mix_effect(spark: SparkSession, base: str) -> DataFrame:
+    """Each test's change split into the part of its mix of sites and the part within sites."""
+    return significance.site_mix_effect(read_facts(spark, base))
+
+
+def site_rollout_effects(spark: SparkSession, base: str) -> DataFrame:
+    """Each test's change per site, steadied by the test's other sites."""
+    return significance.site_rollout_effects(read_facts(spark, base))
