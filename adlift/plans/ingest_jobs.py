@@ -242,7 +242,7 @@ def ingest_landed_reports(spark: SparkSession, base: str, min_imps: int = MIN_IM
     return store.facts()
 
 
-def _catalog_tables(spark: SparkSession, purpose: str) -> str:
+def catalog_tables(spark: SparkSession, purpose: str) -> str:
     """A new database with empty catalog tables, partitioned by date, in a fresh folder."""
     database = f"adlift_{uuid.uuid4().hex[:12]}"
     sinks.layout_report_tables(spark, database, f"{fresh_dir(spark, purpose)}/tables")
@@ -254,7 +254,7 @@ def write_report_tables(spark: SparkSession, base: str) -> DataFrame:
     media, video, content = read_report_tables(spark, base)
     facts = media.select(*FACT_COLUMNS).unionByName(video.select(*FACT_COLUMNS)).unionByName(
         content.select(*FACT_COLUMNS))
-    database = _catalog_tables(spark, "tables")
+    database = catalog_tables(spark, "tables")
     sinks.write_report_tables(facts, database)
     return sinks.read_written_tables(spark, database)
 
@@ -262,7 +262,7 @@ def write_report_tables(spark: SparkSession, base: str) -> DataFrame:
 def expire_report_partitions(spark: SparkSession, base: str, as_of: str = "2027-01-10", days: int = 365) -> DataFrame:
     """Copies the three tables as stored into fresh ones, drops the expired date
     partitions in place, and returns the rows that remain."""
-    database = _catalog_tables(spark, "retention")
+    database = catalog_tables(spark, "retention")
     for name, df in zip(TABLE_NAMES, read_report_tables(spark, base)):
         sinks.append_to_table(df.select(*FACT_COLUMNS), database, name)
     sinks.expire_report_partitions(spark, database, as_of, days)
