@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlift.llm.text import SPACE_CHARS, ascii_lower, text_version, whole_text
+from adlift.llm.text import SPACE_CHARS, ascii_lower, bind, text_version, whole_text
 from adlift.session import materialize
 
 MIN_LINE_CHARS = 10
@@ -24,9 +24,9 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_LINE_CHARS) -> DataFrame:
     least ``min_chars`` characters that several documents hold stays only in the smallest
     doc_id. Documents that lose nothing have no row.
     """
-    lines = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", text_version(), F.posexplode(F.split(whole_text(), "\n", -1)).alias("position", "line")
-    )
+    # The hash comes first, or every line would hash the whole text again.
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text_version(), whole_text().alias("text"))
+    lines = texts.select("doc_id", "version", F.posexplode(F.split("text", "\n", -1)).alias("position", "line"))
     key = ascii_lower(F.btrim("line", F.lit(SPACE_CHARS)))
     # Two hashes of different families, 96 bits in all, stand for the line.
     hashed = materialize(
@@ -37,10 +37,14 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_LINE_CHARS) -> DataFrame:
     # Document and position are part of the range, so a very common line spans many tasks.
     order = ["h", "g", "doc_id", "position"]
     ranged = hashed.select(order).repartitionByRange(*order).sortWithinPartitions(*order)
-    # Each range gives one row per line at most; only lines on a border meet again.
+    # Each sorted range streams by once: its first row of a line is the first occurrence there.
+    # So a range gives one row per line, and only lines on a border meet again.
+    streamed = ranged.withColumn("range", F.spark_partition_id()).groupBy("range", "h", "g").agg(
+        F.first("doc_id").alias("first"), F.last("doc_id").alias("last")
+    )
     firsts = materialize(
-        ranged.groupBy("h", "g")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        streamed.groupBy("h", "g")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .where("first < last")
         .select("h", "g", "first")
     )
@@ -49,7 +53,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_LINE_CHARS) -> DataFrame:
         dropped.groupBy("doc_id", "version", F.expr("position div 64").cast("int").alias("word"))
         .agg(F.expr("~bit_or(shiftleft(1L, position % 64))").alias("bits"))
         .groupBy("doc_id", "version")
-        .agg(F.collect_list(F.struct("word", "bits")).alias("keep"))
+        .agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("keep"))
     )
 
 
@@ -62,23 +66,20 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_LINE_CHARS) -> Dat
     """
     texts = docs.select("doc_id", text_version(), whole_text().alias("text"))
     marked = texts.join(keep_bitmaps(docs, min_chars).hint("merge"), ["doc_id", "version"], "left")
-    bits = F.map_from_entries("keep")
+    lines = F.split("text", "\n", -1)
 
-    def keeps(_: Column, i: Column) -> Column:
-        word = F.try_element_at(F.col("bits"), F.floor(i / 64).cast("int"))
-        return word.isNull() | (F.getbit(word, (i % 64).cast("int")) == 1)
+    def filled(word: Column, i: Column) -> Column:
+        """The bits of a word after those of the words left out before it."""
+        before = F.when(i == 0, -1).otherwise(F.get("keep", i - 1)["word"])
+        return F.concat(F.array_repeat(F.lit(-1).cast("long"), word["word"] - before - 1), F.array(word["bits"]))
 
-    lines = F.split("text", "\n", -1)
-    return (
-        marked.withColumn("bits", bits)
-        .select(
-            "doc_id",
-            F.when(F.col("keep").isNull(), F.col("text"))
-            .otherwise(F.array_join(F.filter(lines, keeps), "\n"))
-            .alias("text"),
-            F.size(lines).cast("long").alias("n_lines"),
-            F.coalesce(
-                F.aggregate("keep", F.lit(0), lambda n, w: n + 64 - F.bit_count(w["bits"])), F.lit(0)
-            ).cast("long").alias("n_dropped"),
-        )
+    def kept(bitmap: Column) -> Column:
+        bit = lambda _, i: F.getbit(F.coalesce(F.get(bitmap, F.floor(i / 64).cast("int")), F.lit(-1).cast("long")), (i % 64).cast("int")) == 1
+        return F.array_join(F.filter(lines, bit), "\n")
+
+    return marked.select(
+        "doc_id",
+        F.when(F.col("keep").isNull(), F.col("text")).otherwise(bind(F.flatten(F.transform("keep", filled)), kept)).alias("text"),
+        F.size(lines).cast("long").alias("n_lines"),
+        F.coalesce(F.aggregate("keep", F.lit(0), lambda n, w: n + 64 - F.bit_count(w["bits"])), F.lit(0)).cast("long").alias("n_dropped"),
     )

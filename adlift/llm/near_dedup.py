@@ -167,7 +167,10 @@ def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     A set of n shingles that has ``percent`` percent of a union in common with another shares at
     least that part of its own. So the two share one of the n - ceil(n * percent / 100) + 1
     rarest, in one order for all sets. Shingles of a single set come first and match nothing.
-    ``left`` counts the set's shingles from this one on in that order.
+    With a set that isn't smaller it shares even more, so fewer of its rarest shingles do:
+    these are ``early``. Texts around one template that differ too much have none of the
+    template's shingles among them, so they don't meet. ``left`` counts the set's shingles from
+    this one on in that order.
     """
     given = ["node", "root", "apart", "n"]
     held = sets.select(*given[:3], F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
@@ -179,7 +182,9 @@ def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     length = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - alone
     rarest = F.slice("shared", F.lit(1), F.greatest(length, F.lit(0)).cast("int"))
     listed = shared.select(*given, F.size("shared").alias("size"), F.posexplode(rarest).alias("place", "item"))
-    return listed.select(*given, (F.col("size") - F.col("place")).alias("left"), "item.hash")
+    before = F.col("n") - F.col("size") + F.col("place")
+    early = before <= F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent))
+    return listed.select(*given, (F.col("size") - F.col("place")).alias("left"), early.alias("early"), "item.hash")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -240,11 +245,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     rare = _rarest_shingles(full.join(materialize(open_nodes).hint("merge"), "node"), percent)
     rare = materialize(rare.join(signatures.hint("merge"), "node"))
     side = lambda rows, s: rows.select("hash", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "root", "apart", "n", "left", "signature")])
-    once = ~F.col("apart_b") | (F.col("node_a") < F.col("node_b"))
+    # The larger set, or the later of equal ones, looks for the other among the early shingles.
+    once = (F.col("n_b") < F.col("n_a")) | ((F.col("n_b") == F.col("n_a")) & (F.col("node_b") < F.col("node_a")))
+    once = once & (F.col("apart_a") | F.col("apart_b"))
     # At the first shingle that two sets share, all they share is still to come in both.
     enough = (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("n_a") + F.col("n_b"))
     wanted_pair = (F.col("root_a") != F.col("root_b")) & once & enough & near
-    rest = side(rare.where("apart"), "a").join(side(rare, "b").hint("merge"), "hash").where(wanted_pair)
+    rest = side(rare, "a").join(side(rare.where("early"), "b").hint("merge"), "hash").where(wanted_pair)
     rest = rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     more = _confirmed(materialize(rest.distinct()), full, percent)
     roots = connected_components(links.unionByName(more))

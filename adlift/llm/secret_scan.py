@@ -8,50 +8,31 @@ expression. A rule without mandatory trigrams searches every text.
 
 from __future__ import annotations
 
-import itertools
 from dataclasses import dataclass
+from re import _parser as regex_parser
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlift.llm.text import bind, text_version, whole_text
+from adlift.llm.text import bind, running, text_version, whole_text
 
 MASK = "[secret removed]"
-
-
-@dataclass(frozen=True)
-class Part:
-    """One step of an expression: alternative literals, or an expression that may match many texts.
-
-    ``literals`` are lower case and say what a match of this step reads; None means unknown.
-    """
-
-    expression: str
-    literals: tuple[str, ...] | None = None
-
-
-def literal(*texts: str) -> Part:
-    """One of the given texts, which are letters, digits, ``_`` or ``-`` only."""
-    return Part(f"(?:{'|'.join(texts)})", tuple(t.lower() for t in texts))
+#: A part of an expression with more alternatives than this counts as unknown text.
+MOST_TEXTS = 16
 
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A kind of secret: the steps of its expression in order.
+    """A kind of secret and the expression that finds it.
 
     ``value_group`` is the group that must have ``min_chars`` characters, 0 for the whole
     match. The expression takes a match first and the length decides afterwards.
     """
 
     kind: str
-    parts: tuple[Part, ...]
+    expression: str
     min_chars: int = 0
     value_group: int = 0
-    any_case: bool = False
-
-    @property
-    def expression(self) -> str:
-        return ("(?i)" if self.any_case else "") + "".join(p.expression for p in self.parts)
 
 
 #: What stands after the header of a private key. Lines may be indented, quoted or joined by
@@ -61,28 +42,24 @@ KEY_BODY = (
     rf"(?:{_GAP}[A-Za-z]++-[A-Za-z]++:\x20?[A-Za-z0-9,-]++)*+"  # headers of an encrypted key
     r"(?:[A-Za-z0-9+/=\s\\\"'<>&;#|*,]*+-----END[A-Z ]*PRIVATE KEY-----"
     # Without an end marker: long runs, then a shorter one that is padded or fills its line.
-    rf"|(?:{_GAP}[A-Za-z0-9+/]{{20,}}+=*+)*+(?:{_GAP}[A-Za-z0-9+/]++(?:=++|(?=[\x20\t\r\"',]*+(?:\n|\\[nr]|\z))))?+)"
+    rf"|(?:{_GAP}[A-Za-z0-9+/]{{20,}}+=*+)*+(?:{_GAP}[A-Za-z0-9+/]++(?:=++|(?=[\x20\t\r\"',]*+(?:\n|\\[nr]|(?![\s\S])))))?+)"
 )
 
 #: In the order in which spans with the same start are listed.
 RULES = (
     SecretRule(
         "assign",
-        (
-            literal("password", "passwd", "secret", "token", "apikey", "api_key"),
-            Part(r"[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"),
-        ),
+        r"(?i)(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
         min_chars=12,
         value_group=1,
-        any_case=True,
     ),
     # Runs of one character class: asking for the length at once finds the same runs.
-    SecretRule("access", (literal("AKIA"), Part(r"[A-Z0-9]{14,}"))),
-    SecretRule("hex", (Part(r"[0-9a-f]{16,}"),)),
-    SecretRule("private_key", (Part("-----BEGIN[A-Z ]*"), literal("PRIVATE"), Part(" KEY-----" + KEY_BODY))),
-    SecretRule("repository", (literal("ghp_", "gho_", "ghu_", "ghs_", "ghr_"), Part("[A-Za-z0-9]{36,}"))),
-    SecretRule("chat", (literal("xoxb-", "xoxp-", "xoxa-", "xoxr-", "xoxs-"), Part("[A-Za-z0-9-]{10,}"))),
-    SecretRule("web_token", (literal("eyJ"), Part(r"[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"))),
+    SecretRule("access", r"AKIA[A-Z0-9]{14,}"),
+    SecretRule("hex", r"[0-9a-f]{16,}"),
+    SecretRule("private_key", r"-----BEGIN[A-Z ]*PRIVATE KEY-----" + KEY_BODY),
+    SecretRule("repository", r"gh[opusr]_[A-Za-z0-9]{36,}"),
+    SecretRule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
+    SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -90,19 +67,55 @@ BASE_KINDS = ("assign", "access", "hex")
 TrigramQuery = frozenset[frozenset[str]]
 
 
-def trigram_query(rule: SecretRule) -> TrigramQuery | None:
-    """What every match of ``rule`` contains, or None if no trigram is mandatory.
-
-    Neighbouring literal steps read as one literal, and each unknown step breaks it. Of several
-    breaks the query with the fewest alternatives is kept, which is still necessary.
+def _texts(step) -> set[str] | None:
+    """All texts that one step of a parsed expression can match, or None if there are many."""
+    kind, value = str(step[0]), step[1]
+    if kind == "LITERAL":
+        return {chr(value).lower()}
+    if kind == "IN" and all(str(k) == "LITERAL" for k, _ in value):
+        return {chr(v).lower() for _, v in value}
+    if kind == "AT" or kind.startswith("ASSERT"):
+        return {""}
+    if kind == "BRANCH":
+        found = [_joined(branch) for branch in value[1]]
+        return None if None in found else set().union(*found)
+    if kind == "SUBPATTERN":
+        return _joined(value[-1])
+    if kind.endswith("REPEAT") and value[1] == 1:
+        found = _joined(value[2])
+        return found if value[0] == 1 or found is None else found | {""}
+    return None
+
+
+def _joined(steps) -> set[str] | None:
+    joined = {""}
+    for step in steps:
+        texts = _texts(step)
+        if texts is None or len(texts) * len(joined) > MOST_TEXTS:
+            return None
+        joined = {a + b for a in joined for b in texts}
+    return joined
+
+
+def trigram_query(expression: str) -> TrigramQuery | None:
+    """What every match of ``expression`` contains, or None if no trigram is mandatory.
+
+    The steps of the expression that can match few texts only are read as runs of literal text,
+    and each other step breaks the run. A match contains one text of each run, so each run of
+    texts with three letters or more gives a query. The one with the fewest alternatives is
+    kept, and of those the longest text. Letter case is ignored.
     """
-    found: list[TrigramQuery] = []
-    for known, run in itertools.groupby(rule.parts, lambda p: p.literals is not None):
-        if known:
-            texts = ["".join(choice) for choice in itertools.product(*[p.literals for p in run])]
-            if all(len(t) >= 3 for t in texts):
-                found.append(frozenset(frozenset(t[i : i + 3] for i in range(len(t) - 2)) for t in texts))
-    return min(found, key=len, default=None)
+    runs, current = [], {""}
+    for step in regex_parser.parse(expression):
+        texts = _texts(step)
+        if texts is None or len(texts) * len(current) > MOST_TEXTS:
+            runs.append(current)
+            current = {""} if texts is None else texts
+        else:
+            current = {a + b for a in current for b in texts}
+    known = [run for run in [*runs, current] if min(map(len, run)) >= 3]
+    best = min(known, key=lambda run: (len(run), -min(map(len, run))), default=None)
+    return best and frozenset(frozenset(t[i : i + 3] for i in range(len(t) - 2)) for t in best)
 
 
 def trigram_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:
@@ -113,12 +126,13 @@ def trigram_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """
     lower = F.lower(whole_text())
     held = bind(lower, lambda t: F.array_compact(F.array(*[F.when(F.contains(t, F.lit(g)), g) for g in trigrams])))
-    return docs.select("doc_id", text_version(), F.explode(held).alias("trigram"))
+    # The hash comes first, or every posting would hash the whole text again.
+    return docs.select("doc_id", text_version(), held.alias("held")).select("doc_id", "version", F.explode("held").alias("trigram"))
 
 
 def candidate_rules(docs: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:
     """doc_id, version and ``kinds``: the rules with mandatory trigrams that may match there."""
-    queries = {r.kind: q for r in rules if (q := trigram_query(r))}
+    queries = {r.kind: q for r in rules if (q := trigram_query(r.expression))}
     trigrams = sorted({g for q in queries.values() for conjunction in q for g in conjunction})
     # One bit for each trigram, so postings of a text intersect as they are combined.
     words = -(-len(trigrams) // 62)
@@ -153,33 +167,16 @@ def _spans(text: Column, rule: SecretRule, rank: int) -> Column:
 
     def placed(m: Column) -> Column:
         # Texts between matches and the matches themselves take turns, so lengths add up to places.
-        step = F.transform(
-            m["whole"],
-            lambda w, i: F.struct(
-                F.length(m["between"][i]).alias("gap"), F.length(w).alias("n"), F.length(m["value"][i]).alias("v")
-            ),
-        )
-        return F.aggregate(
-            step,
-            F.struct(F.lit(0).alias("at"), _no_spans().alias("spans")),
-            lambda a, s: F.struct(
-                (a["at"] + s["gap"] + s["n"]).alias("at"),
-                F.when(s["v"] < rule.min_chars, a["spans"]).otherwise(
-                    F.concat(
-                        a["spans"],
-                        F.array(
-                            F.struct(
-                                (a["at"] + s["gap"]).alias("start"),
-                                F.lit(rank).alias("rank"),
-                                F.lit(rule.kind).alias("kind"),
-                                (a["at"] + s["gap"] + s["n"]).alias("end"),
-                            )
-                        ),
-                    )
-                ).alias("spans"),
-            ),
-            lambda a: a["spans"],
-        )
+        steps = F.transform(m["whole"], lambda w, i: F.length(m["between"][i]) + F.length(w))
+
+        def spans(begins: Column) -> Column:
+            span = lambda w, i: F.struct(
+                (begins[i] + F.length(m["between"][i])).alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), begins[i + 1].alias("end")
+            )
+            found = F.transform(m["whole"], lambda w, i: F.when(F.length(m["value"][i]) >= rule.min_chars, span(w, i)))
+            return F.array_compact(found)
+
+        return bind(running(steps, lambda a, b: a + b, F.lit(0)), spans)
 
     return F.when(F.regexp_like(text, pattern), bind(found, placed)).otherwise(_no_spans())
 
@@ -202,7 +199,7 @@ def find_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
     spans = []
     for rank, rule in enumerate(rules):
         found = _spans(F.col("_text"), rule, rank)
-        if trigram_query(rule):
+        if trigram_query(rule.expression):
             may = F.coalesce(F.array_contains("_kinds", rule.kind), F.lit(False)) | F.col("doc_id").isNull()
             found = F.when(may, found).otherwise(_no_spans())
         spans.append(found)
@@ -216,18 +213,17 @@ def mask_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, mask: s
     """
     text = F.col("text")
 
-    def cleaned(spans: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-        put = lambda a, s: F.when(
-            s["start"] >= a["at"],
-            F.struct(
-                s["end"].alias("at"),
-                F.concat(a["out"], F.substring(text, a["at"] + 1, s["start"] - a["at"]), F.lit(mask)).alias("out"),
-            ),
-        ).otherwise(F.struct(F.greatest(a["at"], s["end"]).alias("at"), a["out"].alias("out")))
-        return F.aggregate(
-            spans, start, put, lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text)))
-        )
+    def cleaned(spans: Column, wide: Column) -> Column:
+        # Four bytes a character, so that a part of a long text is found without reading up to it.
+        part = lambda start, end: F.decode(F.substring(wide, start * 4 + 1, (end - start) * 4), "UTF-32")
+
+        def joined(ends: Column) -> Column:
+            # A secret that starts before the end of an earlier one belongs to the same mask.
+            between = F.transform(spans, lambda s, i: F.when(s["start"] >= ends[i], part(ends[i], s["start"])))
+            rest = part(F.element_at(ends, -1), (F.octet_length(wide) / 4).cast("int"))
+            return F.array_join(F.concat(F.array_compact(between), F.array(rest)), mask)
+
+        return bind(running(F.transform(spans, lambda s: s["end"]), F.greatest, F.lit(0)), joined)
 
     found = find_secrets(docs, rules)
-    return found.withColumn("text", F.when(F.size("spans") == 0, text).otherwise(cleaned(F.col("spans")))).select(docs.columns)
+    return found.withColumn("text", F.when(F.size("spans") == 0, text).otherwise(bind(F.encode(text, "UTF-32"), lambda wide: cleaned(F.col("spans"), wide)))).select(docs.columns)

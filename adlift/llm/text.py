@@ -48,3 +48,25 @@ def bind(value: Column, body) -> Column:
     element, which makes work on long texts quadratic.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def running(values: Column, combine, first: Column) -> Column:
+    """For each value of an array what ``combine`` makes of ``first`` and the values before it, and
+    at the end the same over all: running sums with ``+``, running maxima with ``greatest``.
+
+    An array can't grow in place, so appending one by one copies it each time. Pieces are
+    combined first and then carried on from each other, which copies short arrays only.
+    ``combine`` must be associative, and ``first`` must leave other values unchanged.
+    """
+
+    def grown(piece: Column, start: Column) -> Column:
+        return F.aggregate(piece, F.array(start), lambda done, v: F.concat(done, F.array(combine(F.element_at(done, -1), v))))
+
+    def carried(pieces: Column) -> Column:
+        starts = grown(F.transform(pieces, lambda p: F.aggregate(p, first, lambda a, b: combine(a, b))), first)
+        joined = lambda begin: F.flatten(F.transform(pieces, lambda p, k: F.slice(grown(p, begin[k]), F.lit(1), F.size(p))))
+        return bind(starts, lambda begin: F.concat(joined(begin), F.array(F.element_at(begin, -1))))
+
+    size = 256
+    cut = lambda v: F.transform(F.sequence(F.lit(0), F.floor((F.size(v) - 1) / size).cast("int")), lambda k: F.slice(v, k * size + 1, F.lit(size)))
+    return bind(values, lambda v: F.when(F.size(v) == 0, F.array(first)).otherwise(bind(cut(v), carried)))
