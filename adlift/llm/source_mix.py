@@ -136,7 +136,8 @@ def mix_sources(sized: DataFrame, targets: list[tuple], block_words: int = BLOCK
         for shard, number in np.argwhere(drawn).tolist()
     ]
     draws = spark.createDataFrame(rows, "shard int, number int, drawn long, earlier long, in_shard long, slots long, blocks long")
-    chunks = draws.withColumn("from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("drawn") - 1, F.lit(CHUNK).cast("long")))).repartition("shard", "number", "from")
+    # The rows to expand are few and small, so the number of tasks is given and not left to their size.
+    chunks = draws.withColumn("from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("drawn") - 1, F.lit(CHUNK).cast("long")))).repartition(shards, "shard", "number", "from")
     each = chunks.withColumn("k", F.explode(F.sequence("from", F.least(F.col("from") + CHUNK, F.col("drawn")) - 1)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
