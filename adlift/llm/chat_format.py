@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,26 +24,28 @@ from adlift.llm.text import whole_text
 ROLES = ("system", "user", "assistant")
 #: State 2 r starts a turn of role r, and state 2 r + 1 continues it.
 STATES = 2 * len(ROLES)
-#: Names of speakers by role; any other name before a colon is a marker of an unknown speaker.
+#: Names of speakers by role. Any other name before a colon may be one too, or just text.
 SPEAKERS = {
     "system": 1, "instruction": 1, "instructions": 1, "context": 1,
     "user": 2, "human": 2, "question": 2, "q": 2, "customer": 2, "me": 2, "client": 2, "prompt": 2,
     "assistant": 3, "ai": 3, "bot": 3, "answer": 3, "a": 3, "agent": 3, "model": 3, "response": 3, "gpt": 3,
 }
 UNKNOWN_SPEAKER = 4
-MARKER = re.compile(r"^[\s#>*\[(<|]*([A-Za-z][A-Za-z0-9_]{0,19})(?:[*\])|>]*\s*:[*\])|>]*|[*\])|>]+:?|(?<=#)\s*$)\s*")
+#: ``User:``, ``**User:**``, ``[user]`` and the like; a bracket that only closes is text, as in ``a)``.
+MARKER = re.compile(r"^\s*(?:[#>*\[(<|]*([A-Za-z][A-Za-z0-9_]{0,19})[*\])|>]*\s*:[*\])|>]*|[*\[(<|]+([A-Za-z][A-Za-z0-9_]{0,19})[*\])|>]+)(?!//)\s*")
 HEADING = re.compile(r"^#{1,6}\s*([A-Za-z]{1,20})\s*:?\s*$")
 #: Marker (5) x after an empty line (2) x question (2) x empty, short or long line (3).
 SYMBOLS = 5 * 2 * 2 * 3
 
 
-def read_line(line: str, after_empty: bool) -> tuple[int, int]:
-    """What the model sees of a line, and how many characters its speaker marker takes."""
+def read_line(line: str, after_empty: bool) -> tuple[int, str, int]:
+    """What the model sees of a line, the name in its speaker marker and the marker's length."""
     match = HEADING.match(line) or MARKER.match(line)
-    speaker = SPEAKERS.get(match[1].lower(), UNKNOWN_SPEAKER) if match else 0
+    name = next(filter(None, match.groups())).lower() if match else ""
+    speaker = SPEAKERS.get(name, UNKNOWN_SPEAKER) if match else 0
     text = line[match.end() :].rstrip() if match else line.strip()
     length = 0 if not text else 1 if len(text) < 80 else 2
-    return ((speaker * 2 + after_empty) * 2 + text.endswith("?")) * 3 + length, match.end() if match else 0
+    return ((speaker * 2 + after_empty) * 2 + text.endswith("?")) * 3 + length, name, match.end() if match else 0
 
 
 @dataclass(frozen=True)
@@ -104,27 +107,40 @@ def learn_role_model(lines: DataFrame) -> RoleModel:
     return RoleModel(logs(first), tuple(map(logs, change)), tuple(map(logs, shown)))
 
 
+def split_turns(text: str, model: RoleModel) -> list[tuple[str, str]]:
+    """(role, text) of the turns of one transcript.
+
+    A marker is cut off where the model sees a turn of the role that the marker names, if the
+    transcript mostly names that role so. All other text stays, also words before a colon.
+    """
+    lines = text.split("\n") if text.strip() else []
+    seen = [read_line(line, i > 0 and not lines[i - 1].strip()) for i, line in enumerate(lines)]
+    states = model.states([symbol for symbol, _, _ in seen])
+    starts = [i == 0 or state % 2 == 0 for i, state in enumerate(states)]
+    named = Counter((state // 2, name) for (_, name, _), state, first in zip(seen, states, starts) if first and SPEAKERS.get(name) == state // 2 + 1)
+    usual = {role: name for (role, name), _ in reversed(named.most_common())}
+    turns: list[tuple[str, list[str]]] = []
+    for line, (_, name, marker), state, first in zip(lines, seen, states, starts):
+        if first:
+            turns.append((ROLES[state // 2], [line[marker:] if name and usual.get(state // 2) == name else line]))
+        else:
+            turns[-1][1].append(line)
+    return [(role, "\n".join(part).strip()) for role, part in turns]
+
+
 def parse_transcripts(transcripts: DataFrame, model: RoleModel) -> DataFrame:
     """conv_id, turn (from 0), role and text of every turn of ``transcripts`` (conv_id, text).
 
-    Speaker markers at the start of a turn are not part of its text, and neither are empty
-    lines around it. A null or blank transcript has no turns. Repeated rows are parsed each.
-    Other columns are ignored.
+    Markers of known speakers at the start of a turn are not part of its text, and neither are
+    empty lines around it. A null or blank transcript has no turns. Each row is a transcript
+    of its own, also if rows repeat a conv_id or have none. Other columns are ignored.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
             for conv_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                lines = text.split("\n") if text.strip() else []
-                seen = [read_line(line, i > 0 and not lines[i - 1].strip()) for i, line in enumerate(lines)]
-                turns: list[tuple[str, list[str]]] = []
-                for line, (_, marker), state in zip(lines, seen, model.states([s for s, _ in seen])):
-                    if state % 2 == 0 or not turns:
-                        turns.append((ROLES[state // 2], [line[marker:]]))
-                    else:
-                        turns[-1][1].append(line)
-                rows += [(conv_id, i, role, "\n".join(part).strip()) for i, (role, part) in enumerate(turns)]
+                rows += [(conv_id, i, *turn) for i, turn in enumerate(split_turns(text, model))]
             types = [pa.int64(), pa.int32(), pa.string(), pa.string()]
             columns = zip(*rows) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["conv_id", "turn", "role", "text"])

@@ -3,8 +3,8 @@
 Pages of one host come from few templates. Each page is reduced to the tree of its tag
 paths. Trees of a host whose upper levels agree form a group, and the most common tree of
 a group is its wrapper. Simple tree matching aligns the group's other trees with it. An
-aligned place that shows the same text on most pages of a group is part of the template. Places whose text varies are slots, and the slots of the
-article hold the content.
+aligned place that shows the same text on most pages of a group is part of the template.
+Places whose text varies are slots, and the slots of the article hold the content.
 """
 
 from __future__ import annotations
@@ -44,18 +44,30 @@ FURNITURE = {
     "head", "title", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "menu", "dialog",
     "button", "select", "textarea", "iframe", "object", "svg", "canvas",
 }
-#: Words in a class, id or role that mark menus, notices, adverts, comments and the like.
+#: Words that mark menus, notices, adverts, comments and the like in a class, id or role.
 FURNITURE_WORDS = {
-    "ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert", "breadcrumb", "breadcrumbs", "comment",
-    "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "discussion", "disqus", "footer", "gdpr",
-    "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notification", "pagination", "popup",
-    "promo", "promotion", "recommended", "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social",
-    "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "ad", "ads", "advert", "adverts", "advertisement", "advertising", "breadcrumb", "breadcrumbs", "comment", "comments",
+    "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "login", "menu", "modal",
+    "nav", "navbar", "navigation", "newsletter", "notice", "notification", "pagination", "popup", "promo", "sidebar",
+    "signup", "sponsor", "sponsored", "subscribe", "toolbar",
+}
+#: The same for words that content uses too: they count only if no other word stands beside them.
+DOUBTFUL_WORDS = {
+    "alert", "discussion", "promotion", "recommended", "related", "replies", "search", "share", "sharing", "social", "widget",
 }
 #: The same outside an article, where they belong to the page.
 PAGE_WORDS = {"banner", "header", "masthead", "topbar"}
+#: Words that may stand beside those of the lists above in one name, as in ``site-footer`` or ``share-buttons``.
+FRAME_WORDS = {
+    "area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "center", "column", "container",
+    "content", "fixed", "form", "global", "group", "inner", "item", "items", "left", "links", "list", "main", "narrow", "outer",
+    "page", "panel", "post", "posts", "primary", "region", "right", "row", "secondary", "section", "site", "slot", "small",
+    "sticky", "stories", "text", "thread", "top", "unit", "wide", "wrap", "wrapper",
+}
 #: Elements that hold the page or its content, whatever their marks say.
 FRAMES = {"html", "body", "main", "article"}
+#: Parts that the pages of one host are dealt to, so that a large host doesn't fill one task.
+HOST_PARTS = 32
 #: Trees are cut here, so that alignment stays small on broken pages.
 MAX_DEPTH = 40
 #: Pages are grouped by their trees down to each of these levels. The first is the whole host,
@@ -63,11 +75,26 @@ MAX_DEPTH = 40
 LEVELS = (0, 2, 3, 4, 6, MAX_DEPTH + 1)
 
 
+def _marked(marks: str, words: set[str], doubtful: set[str]) -> bool:
+    """Whether a name in ``marks`` consists of the given words, and of frame words beside them."""
+    # One or two letters are parts of generated names, except in "ad".
+    names = [{w for w in re.findall("[a-z]+", name) if len(w) > 2 or w == "ad"} for name in marks.split()]
+    if any(name & words and name <= words | doubtful | FRAME_WORDS for name in names):
+        return True
+    return any(name & doubtful for name in names) and all(name <= doubtful | FRAME_WORDS for name in names)
+
+
 @lru_cache(maxsize=10_000)
-def _label(tag: str, marks: str) -> tuple[str, frozenset[str]]:
-    """How an element reads in a tree, without numbers that differ by page, and the words of its marks."""
+def _label(tag: str, marks: str) -> tuple[str, bool, bool, bool]:
+    """How an element reads in a tree, without numbers that differ by page, and what its marks say:
+    never article text, not article text outside an article, and holding the main content."""
     marks = marks.lower()
-    return re.sub(r"[\d\s]+", " ", f"{tag} {marks}").strip(), frozenset(re.split(r"[^a-z]+", marks))
+    return (
+        re.sub(r"[\d\s]+", " ", f"{tag} {marks}").strip(),
+        _marked(marks, FURNITURE_WORDS, DOUBTFUL_WORDS),
+        _marked(marks, PAGE_WORDS, set()),
+        "main" in re.split("[^a-z]+", marks),
+    )
 
 
 class _Page(HTMLParser):
@@ -147,7 +174,7 @@ class _Page(HTMLParser):
         if tag not in INLINE:
             self._end_block()
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")) if attrs else ""
-        label, words = _label(tag, marks)
+        label, furniture, of_page, holds_main = _label(tag, marks)
         if not out and tag not in INLINE and len(self.open) <= MAX_DEPTH:
             key = (place, label)
             if key not in self.places:
@@ -155,7 +182,7 @@ class _Page(HTMLParser):
                 self.tree.append(key)
             place = self.places[key]
         never = (tag in FURNITURE and tag != "form") or (tag == "header" and not article)
-        marked = not words.isdisjoint(FURNITURE_WORDS) or (not article and not words.isdisjoint(PAGE_WORDS))
+        marked = furniture or (of_page and not article)
         # An article inside another one is a comment or a teaser if its marks say so.
         if not never and (tag == "form" or (marked and (tag not in FRAMES or (tag == "article" and article)))):
             self.before[self.elements] = self.seen
@@ -165,7 +192,7 @@ class _Page(HTMLParser):
         mains, articles, chars = self.seen
         self.seen = (mains + (tag == "main"), articles + (tag == "article" and not article), chars)
         self.open.append(
-            (tag, place, out or never, article or tag == "article", main or tag == "main" or "main" in words,
+            (tag, place, out or never, article or tag == "article", main or tag == "main" or holds_main,
              link or tag == "a", self.elements, never)
         )
 
@@ -209,13 +236,16 @@ def read_page(html: str) -> _Page:
 
 
 def article_blocks(page: _Page) -> list[tuple[int, bool, bool, int, str]]:
-    """The blocks of the article element.
+    """The blocks of the article element, or of the main element if most of its text is outside articles.
 
-    Without one the main element counts, and without either the whole body but for blocks
-    that are mostly links.
+    Then an article is only a teaser within the text. Without either element the whole body
+    counts, but for blocks that are mostly links.
     """
-    chosen = [b for b in page.blocks if b[1]] or [b for b in page.blocks if b[2]]
-    return chosen or [b for b in page.blocks if 2 * b[3] <= len(b[4])]
+    size = lambda blocks: sum(len(b[4]) - b[3] for b in blocks)
+    articles, mains = [b for b in page.blocks if b[1]], [b for b in page.blocks if b[2]]
+    if articles and size(mains) <= 2 * size(b for b in articles if b[2]):
+        return articles
+    return mains or articles or [b for b in page.blocks if 2 * b[3] <= len(b[4])]
 
 
 def _children(tree: list[tuple[int, str]]) -> list[list[int]]:
@@ -357,5 +387,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             texts = [main_text(h, set(f or ()), set(d or ())) for h, f, d in zip(html, *known)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    joined = read.join(fixed.hint("merge"), "host", "left").select(F.col("page_id").cast("long"), "url", "html", "fixed", "doubtful")
+    # Template texts are few, so each part of a host gets its own copy of them.
+    parts = fixed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    dealt = read.withColumn("part", F.pmod(F.xxhash64("page_id", "html"), F.lit(HOST_PARTS)).cast("int"))
+    joined = dealt.join(parts.hint("merge"), ["host", "part"], "left").select(F.col("page_id").cast("long"), "url", "html", "fixed", "doubtful")
     return joined.mapInArrow(extract, "page_id long, url string, text string")

@@ -59,6 +59,10 @@ def test_marks_never_drop_the_page_itself():
         "<article><ul><li class=ad><p>Buy<li>One</ul>": "One",
         "<article><table><tr class=ad><td><p>Buy<tr><td>One<td class=ad>Buy<td>Two</table></article>": "One Two",
         "<head><title>T</title><body><p>Text": "Text",
+        "<main><p>A long introduction to the topic of the page</p><article>More</article></main>": "A long introduction to the topic of the page More",
+        "<main><article>A story of its own</article><p>See also</p></main>": "A story of its own",
+        "<article><p>One<p class=share-price>Two<div class='related work'>Three</div><div class=related-posts>Four</div></article>": "One Two Three",
+        "<article><p>One<ul class='share-buttons x1'><li>Mail</ul><div class='site-footer Ab_c'>End</div></article>": "One",
     }
     assert {html: html_text.main_text(html, set()) for html in cases} == cases
 
@@ -106,3 +110,30 @@ def test_roles_are_recovered_without_some_markers(spark):
     got = chat_format.parse_transcripts(rows, model).orderBy("turn").collect()
     assert [(r.conv_id, r.role) for r in got] == [(99, ("user", "assistant")[i % 2]) for i in range(6)]
     assert got[2].text == "Is 2 even?"
+
+
+def test_text_without_a_speaker_marker_stays_whole(spark):
+    # Invented turns that start like a marker but are text.
+    starts = ("Note: it is 3.", "http://x.example is a page", "a) first option", "A note (b) on it", "Re: mail", "[x] done", "Time 10:30 is fine", "Answer: no")
+    turns = [(role, f"{starts[(3 * i + k) % len(starts)]} {i}") for i in range(12) for k, role in enumerate(("user", "assistant"))]
+    lines = [(c, 3 * i + at, role, at == 0, line) for c in range(30) for i, (role, text) in enumerate(turns)
+             for at, line in enumerate((f"{role.title()}: {text}", ""))]
+    model = chat_format.learn_role_model(
+        spark.createDataFrame(lines, "conv_id long, line_no int, role string, starts_turn boolean, line string")
+    )
+    marked = "\n\n".join(f"{role.title()}: {text}" for role, text in turns)
+    assert chat_format.split_turns(marked, model) == turns
+    # Without any marker the roles are guesses, but no text is lost.
+    for text in ("\n\n".join(text for _, text in turns if not text.startswith("Answer")), *starts[:-1]):
+        found = chat_format.split_turns(text, model)
+        assert "".join("".join(t for _, t in found).split()) == "".join(text.split())
+
+
+def test_odd_transcripts(spark):
+    empty = spark.createDataFrame([], "conv_id long, line_no int, role string, starts_turn boolean, line string")
+    model = chat_format.learn_role_model(empty)
+    rows = spark.createDataFrame([(None, "User: a"), (None, "User: b"), (1, "x" * 100_000), (1, None)], "conv_id long, text string")
+    got = chat_format.parse_transcripts(rows, model).collect()
+    # A model that has seen nothing takes any role, so it cuts no marker.
+    assert sorted((r.conv_id or 0, r.turn, len(r.text)) for r in got) == [(0, 0, 7), (0, 0, 7), (1, 0, 100_000)]
+    assert chat_format.parse_transcripts(rows.limit(0), model).count() == 0
