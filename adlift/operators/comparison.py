@@ -82,22 +82,6 @@ def join_qualified_variants(parsed: DataFrame, qualified: DataFrame) -> DataFram
     return parsed.join(keys, VARIANT, "inner").select(*parsed.columns)
 
 
-def variant_metrics_of_rows(joined: DataFrame) -> DataFrame:
-    """Per-spelling measures computed directly over joined rows."""
-    return joined.groupBy(*SPELLING).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.max("imps").alias("peak_imps"),
-        F.sum("imps").alias("total_imps"),
-        F.sum("clicks").alias("total_clicks"),
-        F.avg("ctr").alias("avg_ctr"),
-        F.avg("rpm").alias("avg_rpm"),
-        F.avg("cpm").alias("avg_cpm"),
-        F.sum("revenue").alias("total_revenue"),
-        F.min("date").alias("first_seen"),
-        F.max("date").alias("last_seen"),
-    )
-
-
 def spelling_stats(parsed: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     """One row per spelling (and ``by`` group) with mergeable partial measures.
 

@@ -5,13 +5,18 @@ The statements read the views ``media_report``, ``video_report`` and
 """
 
 from adlift.plans.comparison_sql import (
-    ACTIVE_AB_TESTS_SQL,
     ALL_PARSED_FACTS_SQL,
     PARSED_FACTS_SQL,
     TAGGED_FACTS_SQL,
-    _ratio,
 )
 
+
+def _ratio(m: str) -> str:
+    """The relative change of a measure from the default to the active arm; NULL if undefined."""
+    change = f"(active_{m} - default_{m}) / nullif(default_{m}, 0)"
+    return f"CASE WHEN isfinite({change}) THEN {change} END"
+
+
 REPORT_DATE_COVERAGE_SQL = f"""
 SELECT report_type, date, COUNT(*) AS rows, COUNT(DISTINCT ingest_timestamp) AS loads,
   MIN(ingest_timestamp) AS first_load, MAX(ingest_timestamp) AS last_load,
@@ -76,7 +81,7 @@ _TEST_ROWS_SQL = f"""
 WITH parsed AS ({PARSED_FACTS_SQL}),
 q AS (SELECT report_type, test_key, variant_label FROM parsed
       WHERE test_key IS NOT NULL AND variant_label IS NOT NULL GROUP BY 1, 2, 3 HAVING MAX(imps) > 10000),
-t AS (SELECT report_type, test_key FROM ({ACTIVE_AB_TESTS_SQL}) a)
+t AS (SELECT report_type, test_key FROM q GROUP BY 1, 2 HAVING COUNT(DISTINCT variant_label) > 1)
 SELECT p.* FROM parsed p JOIN q USING (report_type, test_key, variant_label) JOIN t USING (report_type, test_key)
 """
 

@@ -1,9 +1,7 @@
-"""Reference SQL (DuckDB dialect) stating what the comparison jobs return.
+"""Reference SQL (DuckDB dialect) for tagged facts, their test keys and labels, and qualified tags.
 
-Each constant reads the views ``media_report``, ``video_report`` and
-``content_report`` and follows the original comparison view row by row,
-including its join of rows to qualified spellings. The tests run these
-statements on the same Parquet tables and compare them with the Spark jobs.
+Each constant reads the views ``media_report``, ``video_report`` and ``content_report``. The
+tests run these statements on the same Parquet tables and compare them with the Spark jobs.
 """
 
 # Unicode white space for RE2 (the White_Space property).
@@ -42,107 +40,3 @@ QUALIFIED_VARIANTS_SQL = f"""
 SELECT DISTINCT report_type, test_key, variant_label, debug
 FROM ({PARSED_FACTS_SQL}) p WHERE imps > 10000
 """
-
-JOIN_QUALIFIED_VARIANTS_SQL = f"""
-WITH parsed AS ({PARSED_FACTS_SQL}), q AS ({QUALIFIED_VARIANTS_SQL})
-SELECT p.* FROM parsed p JOIN q
-  ON p.report_type = q.report_type AND p.test_key = q.test_key AND p.variant_label = q.variant_label
-"""
-
-VARIANT_METRICS_SQL = f"""
-SELECT report_type, test_key, variant_label, debug,
-       COUNT(*) AS row_count, MAX(imps) AS peak_imps, SUM(imps) AS total_imps,
-       SUM(clicks) AS total_clicks, AVG(ctr) AS avg_ctr, AVG(rpm) AS avg_rpm, AVG(cpm) AS avg_cpm,
-       SUM(revenue) AS total_revenue, MIN(date) AS first_seen, MAX(date) AS last_seen
-FROM ({JOIN_QUALIFIED_VARIANTS_SQL}) j
-GROUP BY 1, 2, 3, 4
-"""
-
-PIVOT_VARIANTS_SQL = f"""
-SELECT report_type, test_key,
-  MAX(CASE WHEN variant_label = 'default' THEN total_imps END) AS default_imps,
-  MAX(CASE WHEN variant_label = 'active' THEN total_imps END) AS active_imps,
-  MAX(CASE WHEN variant_label = 'default' THEN peak_imps END) AS default_peak_imps,
-  MAX(CASE WHEN variant_label = 'active' THEN peak_imps END) AS active_peak_imps,
-  MAX(CASE WHEN variant_label = 'default' THEN avg_ctr END) AS default_ctr,
-  MAX(CASE WHEN variant_label = 'active' THEN avg_ctr END) AS active_ctr,
-  MAX(CASE WHEN variant_label = 'default' THEN avg_rpm END) AS default_rpm,
-  MAX(CASE WHEN variant_label = 'active' THEN avg_rpm END) AS active_rpm,
-  MAX(CASE WHEN variant_label = 'default' THEN avg_cpm END) AS default_cpm,
-  MAX(CASE WHEN variant_label = 'active' THEN avg_cpm END) AS active_cpm,
-  MAX(CASE WHEN variant_label = 'default' THEN total_revenue END) AS default_revenue,
-  MAX(CASE WHEN variant_label = 'active' THEN total_revenue END) AS active_revenue,
-  COUNT(DISTINCT variant_label) AS variant_count,
-  MIN(first_seen) AS first_seen, MAX(last_seen) AS last_seen
-FROM ({VARIANT_METRICS_SQL}) m
-GROUP BY 1, 2
-"""
-
-
-def _ratio(m: str) -> str:
-    return (f"CASE WHEN default_{m} <> 0 AND isfinite((active_{m} - default_{m}) / default_{m}) "
-            f"THEN (active_{m} - default_{m}) / default_{m} END")
-
-
-METRIC_DELTAS_SQL = f"""
-SELECT report_type, test_key,
-  ({_ratio('ctr')}) * 100 AS ctr_delta_pct, ({_ratio('rpm')}) * 100 AS rpm_delta_pct,
-  ({_ratio('cpm')}) * 100 AS cpm_delta_pct, ({_ratio('revenue')}) * 100 AS revenue_delta_pct
-FROM ({PIVOT_VARIANTS_SQL}) p
-"""
-
-FLAG_SIGNIFICANT_SQL = f"""
-SELECT report_type, test_key,
-  (abs({_ratio('ctr')}) > 0.10 OR abs({_ratio('rpm')}) > 0.10 OR abs({_ratio('cpm')}) > 0.10)
-    AS has_significant_delta
-FROM ({PIVOT_VARIANTS_SQL}) p
-"""
-
-FILTER_MULTI_VARIANT_SQL = f"SELECT * FROM ({PIVOT_VARIANTS_SQL}) p WHERE variant_count >= 2"
-
-ACTIVE_AB_TESTS_SQL = f"""
-SELECT report_type, test_key, first_seen, last_seen, variant_count,
-  default_imps, active_imps, default_peak_imps, active_peak_imps,
-  default_ctr, active_ctr, ({_ratio('ctr')}) * 100 AS ctr_delta_pct,
-  default_rpm, active_rpm, ({_ratio('rpm')}) * 100 AS rpm_delta_pct,
-  default_cpm, active_cpm, ({_ratio('cpm')}) * 100 AS cpm_delta_pct,
-  default_revenue, active_revenue, ({_ratio('revenue')}) * 100 AS revenue_delta_pct,
-  (abs({_ratio('ctr')}) > 0.10 OR abs({_ratio('rpm')}) > 0.10 OR abs({_ratio('cpm')}) > 0.10)
-    AS has_significant_delta
-FROM ({PIVOT_VARIANTS_SQL}) p
-WHERE variant_count >= 2
-"""
-
-RANK_TESTS_SQL = f"""
-SELECT *, CAST(row_number() OVER (ORDER BY
-    CASE WHEN has_significant_delta THEN 0 WHEN NOT has_significant_delta THEN 1 ELSE 2 END,
-    abs(coalesce(cpm_delta_pct, 0)) DESC, report_type, test_key) AS INTEGER) AS rank
-FROM ({ACTIVE_AB_TESTS_SQL}) t
-"""
-
-SIGNIFICANT_TESTS_SQL = f"""
-SELECT report_type, test_key, ctr_delta_pct, rpm_delta_pct, cpm_delta_pct, has_significant_delta,
-  CAST(row_number() OVER (ORDER BY abs(cpm_delta_pct) DESC NULLS LAST, report_type, test_key) AS INTEGER)
-    AS rank
-FROM ({ACTIVE_AB_TESTS_SQL}) t
-WHERE has_significant_delta
-"""
-
-_MERGED_METRICS_SQL = f"""
-WITH parsed AS ({PARSED_FACTS_SQL}),
-q AS (SELECT DISTINCT report_type, test_key, variant_label FROM parsed WHERE imps > 10000)
-SELECT p.report_type, p.test_key, p.variant_label,
-       COUNT(*) AS row_count, MAX(imps) AS peak_imps, SUM(imps) AS total_imps,
-       SUM(clicks) AS total_clicks, AVG(ctr) AS avg_ctr, AVG(rpm) AS avg_rpm, AVG(cpm) AS avg_cpm,
-       SUM(revenue) AS total_revenue, MIN(date) AS first_seen, MAX(date) AS last_seen
-FROM parsed p JOIN q USING (report_type, test_key, variant_label)
-GROUP BY 1, 2, 3
-"""
-
-ACTIVE_AB_TESTS_MERGED_SPELLINGS_SQL = ACTIVE_AB_TESTS_SQL.replace(VARIANT_METRICS_SQL, _MERGED_METRICS_SQL)
-
-ACTIVE_AB_TESTS_WINDOW_SQL = ACTIVE_AB_TESTS_SQL.replace(
-    "WHERE debug IS NOT NULL",
-    "WHERE debug IS NOT NULL AND date BETWEEN DATE '2026-06-01' AND DATE '2026-06-30'",
-)
-assert ACTIVE_AB_TESTS_WINDOW_SQL != ACTIVE_AB_TESTS_SQL

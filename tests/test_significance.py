@@ -13,19 +13,15 @@ from adlift.operators import comparison as cmp
 from adlift.operators import significance
 from adlift.schemas import FACT_COLUMNS, FACT_SCHEMA
 from adlift.sources.tables import read_facts
+from tests.comparison_brute_force import variants_of
 from tests.helpers import assert_same_rows
 
-WHITE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace()) + "\ufeff"
 MEASURES = ("ctr", "rpm", "cpm")
 
 
 def arms_of(rows):
     """{(type, key, measure): {label: {site: values}}} of the qualified variants of tests with two labels."""
-    variants = defaultdict(list)
-    for r in rows:
-        if r.debug is not None and "/" in r.debug and not r.debug.endswith("/"):
-            key, label = r.debug.rsplit("/", 1)
-            variants[r.report_type, key.strip(WHITE), label.strip(WHITE)].append(r)
+    variants = {v: [r for rs in tags.values() for r in rs] for v, tags in variants_of(rows).items()}
     qualified = {v: rs for v, rs in variants.items() if any((r.imps or 0) > 10_000 for r in rs)}
     labels = defaultdict(set)
     for kind, key, label in qualified:
