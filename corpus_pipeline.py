@@ -36,7 +36,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of equal texts, once if its row is repeated."""
     first = _only(docs, exact_duplicates(docs).where("kept")).withColumn("_version", text_version())
-    repeats = Window.partitionBy("doc_id", "_version").orderBy("source", "lang")
+    repeats = Window.partitionBy("doc_id", "_version").orderBy(*docs.columns)
     return first.withColumn("_row", F.row_number().over(repeats)).where("_row = 1").select(docs.columns)
 
 
