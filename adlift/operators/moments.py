@@ -37,7 +37,8 @@ def arm_moments(moments: DataFrame, tests_of: DataFrame, by: tuple[str, ...] = (
     """Per compared test, label ``default`` or ``active``, measure (and ``by`` group): n, mean and variance.
 
     ``tests_of`` is the per-spelling table over all groups, which decides what is compared.
-    The variance has the divisor n - 1 and is null for fewer than two values.
+    The variance has the divisor n - 1 and is null for fewer than two values. ``low`` and
+    ``high`` are the smallest and largest value.
     """
     keys = [*cmp.TEST, "variant_label", "measure", *by]
     named = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"of_{m}").alias("of")) for m in MEASURES]))
@@ -54,15 +55,16 @@ def arm_moments(moments: DataFrame, tests_of: DataFrame, by: tuple[str, ...] = (
     )
     equal = F.coalesce(F.col("_low") == F.col("_high"), F.lit(False))
     variance = F.when(F.col("n") > 1, F.when(equal, 0.0).otherwise(F.try_divide("_squares", F.col("n") - 1)))
-    return merged.select(*keys, "n", F.when(equal, F.col("_low")).otherwise(F.col("mean")).alias("mean"), variance.alias("variance"))
+    return merged.select(*keys, "n", F.when(equal, F.col("_low")).otherwise(F.col("mean")).alias("mean"), variance.alias("variance"),
+                         F.col("_low").alias("low"), F.col("_high").alias("high"))
 
 
-def paired_arms(arms: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def paired_arms(arms: DataFrame, by: tuple[str, ...] = (), parts: tuple[str, ...] = ("n", "mean", "variance")) -> DataFrame:
     """One row per test, measure (and ``by`` group): default_n, default_mean, default_variance and the same for active."""
     label = F.col("variant_label")
     sides = [
         F.max(F.when(label == side, F.col(c))).alias(f"{side}_{c}")
-        for side in (cmp.CONTROL, cmp.TREATMENT) for c in ("n", "mean", "variance")
+        for side in (cmp.CONTROL, cmp.TREATMENT) for c in parts
     ]
     return arms.groupBy(*cmp.TEST, "measure", *by).agg(*sides)
 
@@ -76,3 +78,8 @@ def squared_error() -> Column:
 def finite(value: Column) -> Column:
     """The value, or null if it is infinite or not a number."""
     return F.when(F.abs(value) < float("inf"), value)
+
+
+def finite_measures(facts: DataFrame) -> DataFrame:
+    """The facts with null for every measure that is infinite or not a number."""
+    return facts.select(*[finite(F.col(c)).alias(c) if c in MEASURES else F.col(c) for c in facts.columns])

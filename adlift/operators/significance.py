@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlift.operators import comparison as cmp
-from adlift.operators.moments import MEASURES, arm_moments, finite, paired_arms, spelling_moments, squared_error
+from adlift.operators.moments import MEASURES, arm_moments, finite, finite_measures, paired_arms, spelling_moments, squared_error
 from adlift.operators.ranking import in_ranges, minimum_from_end, rank_in_ranges
 from adlift.schemas import MIN_IMPS
 
@@ -129,8 +129,7 @@ def site_rollout_effects(facts: DataFrame, min_imps: int = MIN_IMPS) -> DataFram
     Sites' true changes are taken to vary around one overall change. That variance is estimated
     from how much more the sites differ than their own errors explain.
     """
-    values = [F.when(F.abs(m) < float("inf"), F.col(m)).alias(m) if m in MEASURES else F.col(m) for m in facts.columns]
-    by_site = spelling_moments(facts.select(*values), ("site",))
+    by_site = spelling_moments(finite_measures(facts), ("site",))
     tests_of = cmp.merge_stats(by_site, cmp.SPELLING)
     keys = [*cmp.TEST, "measure"]
     sites = paired_arms(arm_moments(by_site, tests_of, ("site",), min_imps), ("site",)).select(

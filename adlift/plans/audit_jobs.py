@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlift.operators import allocation, audits, breakdowns, significance
+from adlift.operators import adjustment, allocation, audits, breakdowns, sequential, significance
 from adlift.sources.tables import read_facts, read_report_tables
 
 
@@ -101,3 +101,13 @@ def site_mix_effect(spark: SparkSession, base: str) -> DataFrame:
 def site_rollout_effects(spark: SparkSession, base: str) -> DataFrame:
     """Each test's change per site, steadied by the test's other sites."""
     return significance.site_rollout_effects(read_facts(spark, base))
+
+
+def earliest_valid_decisions(spark: SparkSession, base: str) -> DataFrame:
+    """The first report date on which each test could be decided although every load is looked at."""
+    return sequential.earliest_valid_decisions(read_facts(spark, base))
+
+
+def adjusted_test_effects(spark: SparkSession, base: str) -> DataFrame:
+    """Each test's change with date, site, size and format held equal."""
+    return adjustment.adjusted_test_effects(read_facts(spark, base))
