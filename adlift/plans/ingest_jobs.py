@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from adlift.operators import comparison as cmp
 from adlift.operators import ingest, mailbox, payloads, rows
 from adlift.schemas import DEFAULT_SENDER, FACT_COLUMNS, MIN_IMPS, REPORT_TABLES
-from adlift.session import fresh_dir, materialize
+from adlift.session import fresh_dir, materialize, temporary_stages
 from adlift.sources import sinks
 from adlift.sources.store import OUTBOX_SCHEMA, ReportStore, new_store, table_of_type
 from adlift.sources.tables import read_attachment_payloads, read_landed, read_messages, read_report_tables
@@ -95,6 +95,7 @@ def run_summary(stats: DataFrame, loaded: DataFrame, threads: DataFrame | None,
     return ordered.filter(F.size("_r") > 0).select(payload.alias("payload"), F.size("_r").alias("result_count"))
 
 
+@temporary_stages()
 def _mail_run(spark: SparkSession, base: str, store: ReportStore, sender: str, as_of: str, lookback_days: int,
               max_threads: int, fold_case: bool, min_imps: int, ingest_ts: str) -> ReportStore:
     """Loads the first report of each of the newest threads, unless the store has it already."""
@@ -128,6 +129,7 @@ def ingest_reports_fold_case(spark: SparkSession, base: str, sender: str = DEFAU
                      max_threads, True, min_imps, ingest_ts).facts()
 
 
+@temporary_stages()
 def load_mail(store: ReportStore, messages: DataFrame, attachment_rows: DataFrame, sender: str = DEFAULT_SENDER,
               min_imps: int = MIN_IMPS, ingest_ts: str | None = None, batch: str | None = None) -> None:
     """Loads every report that newly arrived messages and payloads complete, each once.
@@ -216,6 +218,7 @@ def landed_files(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed.select("file_id", "filename", "report_type"), payloads.report_blocks(typed)
 
 
+@temporary_stages()
 def load_landed(store: ReportStore, landed: DataFrame, min_imps: int = MIN_IMPS, ingest_ts: str | None = None,
                 batch: str | None = None) -> None:
     """Loads the landing-folder files that the store lacks; a broken file stores nothing and affects no other."""

@@ -9,7 +9,7 @@ from adlift.operators import ingest, repair, rows
 from adlift.operators.comparison import union_reports
 from adlift.plans.ingest_jobs import INGEST_TS, TABLE_NAMES, catalog_tables, landed_files, load_history, ts_literal
 from adlift.schemas import DEFAULT_SENDER, FACT_COLUMNS, MIN_IMPS
-from adlift.session import materialize
+from adlift.session import materialize, temporary_stages
 from adlift.sources import sinks
 from adlift.sources.store import ReportStore, new_store, table_of_type
 from adlift.sources.tables import read_attachment_payloads, read_facts, read_landed, read_messages, read_report_tables
@@ -25,6 +25,7 @@ def remove_repeated_loads(spark: SparkSession, base: str) -> DataFrame:
     return sinks.read_written_tables(spark, database)
 
 
+@temporary_stages()
 def repair_tables(spark: SparkSession, database: str) -> None:
     """Removes repeated loads from the report tables of a database.
 

@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Stage tables written since the innermost open ``temporary_stages`` block began.
+_written: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("written_stages", default=None)
 
 
 def build_session(master: str | None = None, app_name: str = "adlift", **conf: str) -> SparkSession:
@@ -54,7 +60,16 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df):
+def _write_stage(df: DataFrame, written: list[tuple[SparkSession, str]] | None) -> DataFrame:
+    spark = df.sparkSession
+    path = fresh_dir(spark, "stage")
+    if written is not None:
+        written.append((spark, path))
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
     """Writes a DataFrame once as a Parquet table in the shared work folder and
     returns a DataFrame reading it, which cuts the lineage.
 
@@ -63,8 +78,33 @@ def materialize(df):
     lost executor then re-reads the table instead of recomputing. Unlike an
     RDD checkpoint, the write is a single job and the read-back is columnar,
     with column pruning and filter pushdown.
+
+    The table stays until the ``temporary_stages`` block around the call ends,
+    or for good where there is none.
     """
-    spark = df.sparkSession
-    path = fresh_dir(spark, "stage")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return _write_stage(df, _written.get())
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Removes the stage tables that ``materialize`` writes within the block, when the block ends.
+
+    For work that ends with its results written elsewhere: a DataFrame that still
+    reads a stage table can't be used afterwards. It also works as a decorator.
+    """
+    written: list[tuple[SparkSession, str]] = []
+    token = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        for spark, path in written:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def materialize_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """What ``build()`` returns, materialized, without the stage tables it was built from."""
+    around = _written.get()
+    with temporary_stages():
+        return _write_stage(build(), around)
