@@ -1,7 +1,8 @@
 """Prepares a folder's documents for training: filter, deduplicate, remove secrets, pack.
 
 Each stage reads what its predecessor kept. ``run`` writes every result to the shared
-checkpoint folder, so a stage never runs again for the next.
+checkpoint folder, so a stage never runs again for the next, and removes the tables that a
+stage wrote on its way.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from adlift.llm.packing import pack_documents
 from adlift.llm.quality_rules import keep_good_documents, learn_quality_rules
 from adlift.llm.secret_scan import mask_secrets
 from adlift.llm.text import text_version, whole_text
-from adlift.session import materialize
+from adlift.session import materialize_alone
 from adlift.sources.tables import read_table
 
 
@@ -68,5 +69,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed sequences of the folder's documents after all stages."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_alone(lambda: stage(spark, docs, sf_dir))
     return docs
