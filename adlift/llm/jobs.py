@@ -26,7 +26,7 @@ from adlift.llm import (
 )
 from adlift.sources.tables import read_table
 
-#: Site rules of the page crawl, and words that block any other site.
+#: Site rules of the page crawl. General rules judge all other sites.
 SITE_RULES = (
     ("allow", "org/"),
     ("block", "example.org/es/"),

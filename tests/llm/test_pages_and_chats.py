@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from adlift.llm import chat_format, html_text, url_filter
 
 PAGE = (
@@ -91,6 +93,26 @@ def test_url_verdicts(spark):
     assert [tuple(r)[1:] for r in got] == [case[1:] for case in cases]
 
 
+def test_url_rules_found_by_token_decide_like_all_rules(spark):
+    rules = [url_filter.site_rule("allow", "org/"), url_filter.site_rule("block", "b.org/x/"), url_filter.word_rule("block", "Foo-Bar"), *url_filter.general_rules()]
+    hosts = ("a.com", "b.org", "my-casino.net", "10.0.0.1", "10.0.0.1:80", "sex.example", "foo-bar.com", "foo.bar.com", "casino\u212a.com", "")
+    paths = ("", "/", "/login", "/LOGIN.php", "/x/login", "/login/help", "/signin", "/adult-education/1", "/adult-education/porn", "/sex", "/sussex",
+             "/tag/a/page/2", "/tag/a/b/page/2", "/calendar/2024/05", "/wp-login.php", "/feed.xml", "/FOO-BAR", "/x/y", "/cgi-bin/a", "/Casino-Royale")
+    places = [(host, path) for host in hosts for path in paths]
+
+    def verdict(place):
+        fitting = [r for r in rules if re.search(r.pattern, place, re.ASCII)]
+        best = max(fitting, key=lambda r: (r.rank, r.name), default=None)
+        return (best.name if best and best.listed else None, best.verdict if best else "allow")
+
+    urls = spark.createDataFrame([(i, f"http://{host}{path}?q=casino") for i, (host, path) in enumerate(places)], "page_id long, url string")
+    got = url_filter.judge_urls(urls, rules).orderBy("page_id").collect()
+    assert [(r.rule, r.verdict) for r in got] == [verdict(host + path) for host, path in places]
+    assert {r.verdict for r in got if r.path == "/adult-education/1" and r.host == "a.com"} == {"allow"}
+    assert url_filter.judge_urls(urls.where("page_id < 0"), rules).count() == 0
+    assert {r.verdict for r in url_filter.judge_urls(urls, []).collect()} == {"allow"}
+
+
 def test_roles_are_recovered_without_some_markers(spark):
     # Invented turns: questions by the user, statements by the assistant.
     def lines(conv_id, bare):
