@@ -48,8 +48,7 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def filtered_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Host, path, deciding site rule and verdict of every page's URL."""
-    rules = [url_filter.site_rule(*rule) for rule in SITE_RULES]
-    rules += [url_filter.word_rule("block", word) for word in url_filter.UNWANTED_WORDS]
+    rules = [url_filter.site_rule(*rule) for rule in SITE_RULES] + url_filter.general_rules()
     return url_filter.judge_urls(read_table(spark, sf_dir, "pages"), rules)
 
 
@@ -101,7 +100,7 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The component of near copies that every document belongs to, over three-word shingles."""
-    return near_dedup.near_duplicates(read_table(spark, sf_dir, "documents"), width=3, percent=85).drop("version")
+    return near_dedup.near_duplicates(read_table(spark, sf_dir, "documents"), width=3, percent=85).drop("version", "origin")
 
 
 def extracted_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

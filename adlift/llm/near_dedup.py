@@ -188,13 +188,14 @@ def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id, version (hash of the text) and kept, one row per input row.
+    """doc_id, n_shingles, component_id, version (hash of the text), origin and kept, one row per input row.
 
     Documents are linked if their sets of ``width``-word shingles have at least ``percent``
     percent of their union in common. ``component_id`` is the smallest doc_id that links
     reach, and the document with that id is ``kept``. Texts that are null or have no words
     are linked with nothing. Rows with a null doc_id take part, and are kept only if no
-    document with an id is in their component. Other columns are ignored.
+    document with an id is in their component. ``origin`` marks one text of each component also
+    where its documents share an id or have none. Other columns are ignored.
     """
     signed = materialize(signed_documents(docs, width))
     # Documents with equal sets are one node. Copies meet where they are read.
@@ -256,15 +257,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     more = _confirmed(materialize(rest.distinct()), full, percent)
     roots = connected_components(links.unionByName(more))
 
-    rooted = sets.select("node", "key", F.col("first.doc_id").alias("first_id")).join(
+    rooted = sets.select("node", "key", "first").join(
         roots.hint("merge"), "node", "left"
     ).withColumn("root", F.coalesce("root", "node"))
     rooted = materialize(rooted)
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = materialize(rooted.join(smallest.hint("merge"), "root").select("key", "component_id"))
-    return signed.select("doc_id", "n_shingles", "key", "version").join(components.hint("merge"), "key", "left").select(
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("origin"))
+    components = materialize(rooted.join(smallest.hint("merge"), "root").select("key", "origin"))
+    own, origin = F.col("key").isNull(), F.col("origin")
+    found = signed.select("doc_id", "n_shingles", "key", "version").join(components.hint("merge"), "key", "left").select(
         "doc_id",
         "n_shingles",
-        F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.when(own, F.col("doc_id")).otherwise(origin["doc_id"]).alias("component_id"),
         "version",
-    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        (own | (F.col("doc_id").eqNullSafe(origin["doc_id"]) & (F.col("version") == origin["version"]))).alias("origin"),
+    )
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
