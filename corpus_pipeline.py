@@ -22,11 +22,13 @@ from adlift.session import materialize_alone
 from adlift.sources.tables import read_table
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id and text are in ``kept`` (doc_id, version)."""
+def _once(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id and text are in ``kept`` (doc_id, version), each once if it is repeated."""
     ids = kept.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).distinct()
     same = docs["doc_id"].eqNullSafe(F.col("_id")) & (text_version() == F.col("_version"))
-    return docs.join(ids.hint("merge"), same, "left_semi")
+    found = docs.join(ids.hint("merge"), same, "left_semi").withColumn("_version", text_version())
+    repeats = Window.partitionBy("doc_id", "_version").orderBy(*docs.columns)
+    return found.withColumn("_row", F.row_number().over(repeats)).where("_row = 1").select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,15 +37,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of equal texts, once if its row is repeated."""
-    first = _only(docs, exact_duplicates(docs).where("kept")).withColumn("_version", text_version())
-    repeats = Window.partitionBy("doc_id", "_version").orderBy(*docs.columns)
-    return first.withColumn("_row", F.row_number().over(repeats)).where("_row = 1").select(docs.columns)
+    """The first document of each group of equal texts."""
+    return _once(docs, exact_duplicates(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near copies."""
-    return _only(docs, near_duplicates(docs).where("kept"))
+    return _once(docs, near_duplicates(docs).where("origin"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
