@@ -45,6 +45,15 @@ def test_each_stage_keeps_what_it_should(spark, folder):
     assert masked.text == f"{good_text(203)} {secret_scan.MASK} end" and masked.n_chars == len(masked.text)
 
 
+def test_one_near_copy_stays_where_ids_are_missing_or_shared(spark):
+    copies = lambda n: [good_text(n) + f" tail{i}" for i in range(3)]
+    rows = [(None, t) for t in copies(1)] + [(5, t) for t in copies(2)] + [(None, t) for t in copies(3)] + [(5, ""), (5, None), (5, good_text(2) + " tail0")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted(((r.text or "").rsplit(" tail")[0], r.doc_id) for r in kept if r.text) == sorted((good_text(n), i) for n, i in ((1, None), (2, 5), (3, None)))
+    assert {r.doc_id for r in kept if not r.text} == {5}
+
+
 def test_the_whole_run_packs_every_kept_document(spark, folder):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR names the folder of vocabulary files")
