@@ -145,3 +145,24 @@ def test_a_constant_on_one_site_changes_no_effect(spark):
         mean = cmp.active_ab_tests(table).filter("test_key = 'moved'").first().default_ctr
         effects.append(row.adjusted_change_pct * mean / 100)
     assert math.isclose(*effects, rel_tol=1e-9) and abs(effects[0] - 1) < 0.1
+
+
+def test_only_large_tests_are_added_up_from_parts(spark, monkeypatch):
+    facts = facts_of(spark, made_up_rows())
+    whole = sorted(adjustment.adjusted_test_effects(facts).collect())
+    stats = cmp.spelling_stats(cmp.parse_variant_tag(facts))
+    variants = adjustment.eligible_variants(stats)
+
+    def sent():
+        cells = adjustment.traffic_cells(adjustment.finite_measures(cmp.parse_variant_tag(facts)), variants, stats)
+        parts = cells.groupBy(*cmp.TEST, "part").applyInPandas(adjustment.fit_part, adjustment.PARTS)
+        return {r.test_key for r in parts.filter("products IS NOT NULL").collect()}
+
+    assert sent() == set()
+    monkeypatch.setattr(adjustment, "ROWS_IN_PART", 300)
+    assert sent() == {"moved", "still"}
+    for a, b in zip(whole, sorted(adjustment.adjusted_test_effects(facts).collect()), strict=True):
+        assert a[:4] == b[:4]
+        assert math.isclose(a.support, b.support, abs_tol=1e-6)
+        assert (a.adjusted_change_pct is None) == (b.adjusted_change_pct is None)
+        assert a.adjusted_change_pct is None or math.isclose(a.adjusted_change_pct, b.adjusted_change_pct, rel_tol=1e-6, abs_tol=1e-6)
