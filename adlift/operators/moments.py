@@ -69,6 +69,26 @@ def paired_arms(arms: DataFrame, by: tuple[str, ...] = (), parts: tuple[str, ...
     return arms.groupBy(*cmp.TEST, "measure", *by).agg(*sides)
 
 
+def paired_arms_by(facts: DataFrame, tests_of: DataFrame, by: tuple[str, ...], min_imps: int = MIN_IMPS) -> DataFrame:
+    """The columns of ``paired_arms`` per test, measure and ``by`` group, straight from the facts.
+
+    For groups that are nearly as many as the rows, such as sites. Each group is one row with both
+    arms and all measures until the end, so no task sorts or holds a row for each measure and arm.
+    """
+    label = F.col("variant_label")
+
+    def moments(arm: str, measure: str) -> list[Column]:
+        value = F.when(label == arm, F.col(measure))
+        equal = F.coalesce(F.min(value) == F.max(value), F.lit(False))
+        return [F.count(value).alias(f"{arm}_n"), F.when(equal, F.min(value)).otherwise(F.avg(value)).alias(f"{arm}_mean"),
+                F.when(F.count(value) > 1, F.when(equal, 0.0).otherwise(F.var_samp(value))).alias(f"{arm}_variance")]
+
+    rows = cmp.parse_variant_tag(facts).join(eligible_variants(tests_of, min_imps), cmp.VARIANT, "left_semi")
+    wide = rows.groupBy(*cmp.TEST, *by).agg(
+        *[F.struct(F.lit(m).alias("measure"), *moments(cmp.CONTROL, m), *moments(cmp.TREATMENT, m)).alias(f"of_{m}") for m in MEASURES])
+    return wide.select(*cmp.TEST, *by, F.inline(F.array(*[f"of_{m}" for m in MEASURES])))
+
+
 def squared_error() -> Column:
     """Squared standard error of the difference of both arms' means; null if an arm has no variance."""
     return (F.try_divide(F.col("default_variance"), F.col("default_n"))

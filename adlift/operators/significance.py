@@ -6,9 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlift.operators import comparison as cmp
-from adlift.operators.moments import MEASURES, arm_moments, finite, finite_measures, paired_arms, spelling_moments, squared_error
+from adlift.operators.moments import (
+    MEASURES,
+    arm_moments,
+    finite,
+    finite_measures,
+    paired_arms,
+    paired_arms_by,
+    spelling_moments,
+    squared_error,
+)
 from adlift.operators.ranking import in_ranges, minimum_from_end, rank_in_ranges
 from adlift.schemas import MIN_IMPS
+from adlift.session import materialize
 
 ROUNDING = 1e-12  # relative error of a sum of doubles that counts as equality
 Z_95 = 1.959963984540054  # two-sided 95% normal quantile
@@ -101,11 +111,10 @@ def site_mix_effect(facts: DataFrame, min_imps: int = MIN_IMPS) -> DataFrame:
     Both arms are paired over the union of their sites; where an arm has no row, the other arm's
     mean stands in. All three changes are null when an arm has no value at all.
     """
-    by_site = spelling_moments(facts, ("site",))
-    tests_of = cmp.merge_stats(by_site, cmp.SPELLING)
-    pairs = paired_arms(arm_moments(by_site, tests_of, ("site",), min_imps), ("site",))
+    tests_of = materialize(cmp.spelling_stats(cmp.parse_variant_tag(facts)))
+    pairs = paired_arms_by(facts, tests_of, ("site",), min_imps)
     default, active = (F.coalesce(f"{a}_mean", f"{b}_mean") for a, b in (("default", "active"), ("active", "default")))
-    rows = {arm: F.coalesce(F.col(f"{arm}_n"), F.lit(0)) for arm in ("default", "active")}
+    rows = {arm: F.col(f"{arm}_n") for arm in ("default", "active")}
 
     def weighted(arm: str, value: Column) -> Column:
         """The sum over sites of the arm's share of rows there times a value."""

@@ -11,10 +11,12 @@ import pytest
 
 from adlift.operators import comparison as cmp
 from adlift.operators import significance
+from adlift.operators.moments import arm_moments, finite_measures, paired_arms, paired_arms_by, spelling_moments
 from adlift.schemas import FACT_COLUMNS, FACT_SCHEMA
 from adlift.sources.tables import read_facts
 from tests.comparison_brute_force import variants_of
 from tests.helpers import assert_same_rows
+from tests.test_valid_decisions import facts_of, made_up_rows
 
 MEASURES = ("ctr", "rpm", "cpm")
 
@@ -138,3 +140,21 @@ def test_site_rollout(facts):
     assert set(got) == set(expected)
     for key, values in expected.items():
         assert all(math.isclose(g, e, rel_tol=1e-7, abs_tol=1e-9) for g, e in zip(got[key], values)), key
+
+
+def test_arms_by_site_straight_from_the_facts(spark):
+    rows = finite_measures(facts_of(spark, made_up_rows()))
+    by_site = spelling_moments(rows, ("site",))
+    stats = cmp.merge_stats(by_site, cmp.SPELLING)
+    merged = paired_arms(arm_moments(by_site, stats, ("site",)), ("site",))
+    direct = paired_arms_by(rows, stats, ("site",))
+    keys = ["report_type", "test_key", "measure", "site"]
+    values = [f"{arm}_{part}" for arm in ("default", "active") for part in ("n", "mean", "variance")]
+    expected, got = ({tuple(r[k] for k in keys): [r[v] for v in values] for r in df.collect()} for df in (merged, direct))
+    assert expected and set(got) == set(expected)
+    for key, of_key in expected.items():
+        for a, b, value in zip(of_key, got[key], values, strict=True):
+            if a is None:
+                assert b == (0 if value.endswith("_n") else None), key
+            else:
+                assert b == pytest.approx(a, rel=1e-9, abs=1e-12), key
