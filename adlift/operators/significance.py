@@ -138,13 +138,13 @@ def site_rollout_effects(facts: DataFrame, min_imps: int = MIN_IMPS) -> DataFram
     Sites' true changes are taken to vary around one overall change. That variance is estimated
     from how much more the sites differ than their own errors explain.
     """
-    by_site = spelling_moments(finite_measures(facts), ("site",))
-    tests_of = cmp.merge_stats(by_site, cmp.SPELLING)
+    finite_facts = finite_measures(facts)
+    tests_of = materialize(cmp.spelling_stats(cmp.parse_variant_tag(finite_facts)))
     keys = [*cmp.TEST, "measure"]
-    sites = paired_arms(arm_moments(by_site, tests_of, ("site",), min_imps), ("site",)).select(
+    sites = materialize(paired_arms_by(finite_facts, tests_of, ("site",), min_imps).select(
         *keys, "site", F.col("default_n").alias("default_rows"), F.col("active_n").alias("active_rows"),
         (F.col("active_mean") - F.col("default_mean")).alias("site_change"), squared_error().alias("_u"),
-    ).filter("_u > 0")
+    ).filter("_u > 0"))
     weight, change = 1 / F.col("_u"), F.col("site_change")
     centre = sites.groupBy(*keys).agg((F.sum(weight * change) / F.sum(weight)).alias("_centre"))
     sites = sites.join(centre, keys)
