@@ -8,15 +8,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from adlift.schemas import FACT_COLUMNS
 from adlift.session import materialize
 
 LOAD = ["date", "ingest_timestamp"]
+DOUBLES = ("ctr", "rpm", "cpm", "revenue")
 #: Everything a row says but when it was loaded and, for rows of a file, the type of its table.
 VALUES = [c for c in FACT_COLUMNS if c not in ("ingest_timestamp", "report_type")]
 
 
+def _plain_zero(c: str) -> Column:
+    """A column's value, with 0.0 for -0.0."""
+    return F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if c in DOUBLES else F.col(c)
+
+
 def row_values(columns: list[str]) -> Column:
     """The columns as one value to group and join on, in which nulls are equal.
 
@@ -27,10 +34,9 @@ def row_values(columns: list[str]) -> Column:
 
 def _fingerprint(columns: list[str]) -> list[Column]:
     """Sums over the rows of a load that don't depend on their order."""
-    row = F.xxhash64(*[F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if c in ("ctr", "rpm", "cpm", "revenue") else F.col(c)
-                       for c in columns])
-    null_at = F.xxhash64(*[F.col(c).isNull() for c in columns])  # a hash skips nulls, wherever they are
-    parts = [F.shiftrightunsigned(row, 32), row.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(null_at, 32)]
+    # A hash skips nulls, wherever they are.
+    row = F.xxhash64(*map(_plain_zero, columns), *[F.col(c).isNull() for c in columns])
+    parts = [F.shiftrightunsigned(row, 32), row.bitwiseAND(F.lit(0xFFFFFFFF))]
     return [F.count("*").alias("rows"), *[F.sum(p).alias(f"sum_{i}") for i, p in enumerate(parts)]]
 
 
@@ -39,15 +45,17 @@ def repeated_loads(table: DataFrame) -> DataFrame:
 
     A load is all rows of one date and one load time. It repeats another of its date if both
     hold the same rows equally often. Fingerprints pick the candidates, and only their rows are
-    compared with those of the earliest candidate.
+    compared with those of the earliest candidate. Until then no whole row leaves its task.
     """
     columns = [c for c in FACT_COLUMNS if c not in LOAD]
-    loads = materialize(table.filter(F.col("date").isNotNull()).groupBy(*LOAD).agg(*_fingerprint(columns)))
-    alike = ["date", "rows", "sum_0", "sum_1", "sum_2"]
-    first = loads.groupBy(*alike).agg(F.min("ingest_timestamp").alias("first"), F.count("*").alias("loads")).filter("loads > 1")
-    candidates = materialize(loads.join(first, alike).select(*LOAD, "first"))
-    counts = table.join(candidates, LOAD).groupBy("date", "first", "ingest_timestamp", row_values(columns).alias("row")).agg(
-        F.count("*").alias("n"))
+    loads = table.filter(F.col("date").isNotNull()).groupBy(*LOAD).agg(*_fingerprint(columns))
+    alike = Window.partitionBy("date", "rows", "print")
+    candidates = materialize(
+        loads.select(*LOAD, "rows", F.xxhash64("sum_0", "sum_1").alias("print"))
+        .select(*LOAD, F.min("ingest_timestamp").over(alike).alias("first"), F.count("*").over(alike).alias("loads"))
+        .filter("loads > 1").drop("loads"))
+    counts = of_dates(table, candidates).join(candidates, LOAD).groupBy(
+        "date", "first", "ingest_timestamp", row_values(columns).alias("row")).agg(F.count("*").alias("n"))
     # One entry for each load that holds the row: as many as the date was loaded.
     held = counts.groupBy("date", "first", "row").agg(F.collect_list(F.struct("ingest_timestamp", "n")).alias("held"))
     in_first = F.get(F.filter("held", lambda h: h["ingest_timestamp"] == F.col("first")), 0)["n"]
@@ -57,6 +65,16 @@ def repeated_loads(table: DataFrame) -> DataFrame:
     return candidates.filter("ingest_timestamp > first").select(*LOAD).join(differ, LOAD, "left_anti")
 
 
+def of_dates(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose date, or lack of one, is among those of ``others``.
+
+    There are at most as many dates as the calendar has, so each task gets them all and drops
+    the other rows before they are sent anywhere.
+    """
+    dates = others.select(F.col("date").alias("_date")).distinct()
+    return rows.join(F.broadcast(dates), F.col("date").eqNullSafe(F.col("_date")), "left_semi")
+
+
 def rows_found(file_rows: DataFrame, tables: DataFrame) -> DataFrame:
     """Each distinct row of each file (file_id, report_type, row) with how often the file holds it
     (``in_file``) and how often the table of its type does (``in_table``)."""

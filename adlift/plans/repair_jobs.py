@@ -36,8 +36,7 @@ def repair_tables(spark: SparkSession, database: str) -> None:
         table = spark.table(f"`{database}`.`{name}`")
         repeats = materialize(repair.repeated_loads(table))
         if not repeats.isEmpty():
-            dates = repeats.select("date").distinct()
-            kept = table.join(dates, "date", "left_semi").join(repeats, repair.LOAD, "left_anti")
+            kept = repair.of_dates(table, repeats).join(repeats, repair.LOAD, "left_anti")
             sinks.replace_dates(materialize(kept), database, name)
 
 

@@ -101,3 +101,17 @@ def test_nothing_is_unloaded_after_loading(spark, sf001, received):
     assert loaded.count() == file_rows.count()
     assert repair.unloaded_files(repair.rows_found(file_rows, loaded)).isEmpty()
     assert files.count() == files.select("file_id").distinct().count() and files.filter(F.col("received_at").isNull()).isEmpty()
+
+
+def made_up_loads(spark, sites):
+    """Made-up rows, each a load of its own."""
+    rows = [(dt.datetime(2026, 2, 1, i), "Media", dt.date(2026, 1, 1), "x", site, None, None, 1, 1, 0.1 * i, -0.0, float("nan"), None)
+            for i, site in enumerate(sites)]
+    return spark.createDataFrame(rows, FACT_SCHEMA)
+
+
+def test_loads_unlike_any_other_are_not_written(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(repair, "materialize", lambda df: written.append(df.count()) or df)
+    assert repair.repeated_loads(made_up_loads(spark, "abcdef")).isEmpty()
+    assert written == [0]
