@@ -27,9 +27,10 @@ def _plain_zero(c: str) -> Column:
 def row_values(columns: list[str]) -> Column:
     """The columns as one value to group and join on, in which nulls are equal.
 
-    Grouping and joining treat 0.0 and -0.0, and all NaN values, as equal too.
+    0.0 and -0.0, and all NaN values, are equal too. Doubles are written as text, which names each
+    exactly: Spark then joins on the value as it was grouped, without sending the rows again.
     """
-    return F.struct(*columns)
+    return F.struct(*[_plain_zero(c).cast("string").alias(c) if c in DOUBLES else F.col(c) for c in columns])
 
 
 def _fingerprint(columns: list[str]) -> list[Column]:
@@ -77,9 +78,11 @@ def of_dates(rows: DataFrame, others: DataFrame) -> DataFrame:
 
 def rows_found(file_rows: DataFrame, tables: DataFrame) -> DataFrame:
     """Each distinct row of each file (file_id, report_type, row) with how often the file holds it
-    (``in_file``) and how often the table of its type does (``in_table``)."""
+    (``in_file``) and how often the table of its type does (``in_table``).
+    """
     in_files = file_rows.groupBy("file_id", "report_type", row_values(VALUES).alias("row")).agg(F.count("*").alias("in_file"))
-    in_tables = tables.groupBy("report_type", row_values(VALUES).alias("row")).agg(F.count("*").alias("in_table"))
+    dated = of_dates(tables, file_rows)
+    in_tables = dated.groupBy("report_type", row_values(VALUES).alias("row")).agg(F.count("*").alias("in_table"))
     return in_files.join(in_tables, ["report_type", "row"], "left").withColumn("in_table", F.coalesce("in_table", F.lit(0)))
 
 
@@ -99,4 +102,5 @@ def missing_rows(found: DataFrame) -> DataFrame:
     Of several files that hold a row, the one that holds it most often counts.
     """
     lacking = found.groupBy("report_type", "row").agg((F.max("in_file") - F.max("in_table")).alias("n")).filter("n > 0")
-    return lacking.select("report_type", "row.*", F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("copy")).drop("copy")
+    values = [F.col(f"row.{c}").cast("double").alias(c) if c in DOUBLES else F.col(f"row.{c}") for c in VALUES]
+    return lacking.select("report_type", *values, F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("copy")).drop("copy")

@@ -115,3 +115,19 @@ def test_loads_unlike_any_other_are_not_written(spark, monkeypatch):
     monkeypatch.setattr(repair, "materialize", lambda df: written.append(df.count()) or df)
     assert repair.repeated_loads(made_up_loads(spark, "abcdef")).isEmpty()
     assert written == [0]
+
+
+def test_table_rows_are_sent_once_to_be_looked_up(spark):
+    table = made_up_loads(spark, "abc")
+    files = table.filter("site != 'c'").withColumn("file_id", F.lit("f"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = repair.rows_found(files, table)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning(report_type") == 2  # the table's rows and the files'
+        assert [(r.in_file, r.in_table) for r in found.collect()] == [(1, 1)] * 2
+        missing = repair.missing_rows(repair.rows_found(files, table.filter("site = 'a'"))).collect()
+        assert [(r.site, r.ctr, r.rpm, repr(r.cpm), r.revenue) for r in missing] == [("b", 0.1, 0.0, "nan", None)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
