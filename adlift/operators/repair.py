@@ -15,6 +15,7 @@ from adlift.session import materialize
 
 LOAD = ["date", "ingest_timestamp"]
 DOUBLES = ("ctr", "rpm", "cpm", "revenue")
+TEXTS = ("debug", "site", "size", "format")
 #: Everything a row says but when it was loaded and, for rows of a file, the type of its table.
 VALUES = [c for c in FACT_COLUMNS if c not in ("ingest_timestamp", "report_type")]
 
@@ -76,14 +77,28 @@ def of_dates(rows: DataFrame, others: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(dates), F.col("date").eqNullSafe(F.col("_date")), "left_semi")
 
 
+def _row_digest(row: Column) -> Column:
+    """Names a row of ``row_values(VALUES)`` in 16 bytes of SHA-256.
+
+    It covers the numbers and the date, then the lengths of the texts in bytes, then the texts. So
+    no two rows are written alike, whatever their texts hold. ``-`` stands for a null.
+    """
+    sizes = [F.octet_length(row[c]) if c in TEXTS else row[c] for c in sorted(VALUES, key=TEXTS.__contains__)]
+    known = [F.coalesce(v.cast("string"), F.lit("-")) for v in sizes]
+    return F.unhex(F.substring(F.sha2(F.concat_ws(",", *known, *[row[c] for c in TEXTS]), 256), 1, 32))
+
+
 def rows_found(file_rows: DataFrame, tables: DataFrame) -> DataFrame:
-    """Each distinct row of each file (file_id, report_type, row) with how often the file holds it
-    (``in_file``) and how often the table of its type does (``in_table``).
+    """Each distinct row of each file (file_id, report_type, digest, row) with how often the file
+    holds it (``in_file``) and how often the table of its type does (``in_table``).
+
+    The tables hold all history, and their rows are only counted. So their digests are sent, not the rows.
     """
     in_files = file_rows.groupBy("file_id", "report_type", row_values(VALUES).alias("row")).agg(F.count("*").alias("in_file"))
-    dated = of_dates(tables, file_rows)
-    in_tables = dated.groupBy("report_type", row_values(VALUES).alias("row")).agg(F.count("*").alias("in_table"))
-    return in_files.join(in_tables, ["report_type", "row"], "left").withColumn("in_table", F.coalesce("in_table", F.lit(0)))
+    digests = of_dates(tables, file_rows).select("report_type", _row_digest(row_values(VALUES)).alias("digest"))
+    in_tables = digests.groupBy("report_type", "digest").agg(F.count("*").alias("in_table"))
+    found = in_files.withColumn("digest", _row_digest(F.col("row"))).join(in_tables, ["report_type", "digest"], "left")
+    return found.withColumn("in_table", F.coalesce("in_table", F.lit(0)))
 
 
 def unloaded_files(found: DataFrame) -> DataFrame:
@@ -101,6 +116,7 @@ def missing_rows(found: DataFrame) -> DataFrame:
 
     Of several files that hold a row, the one that holds it most often counts.
     """
-    lacking = found.groupBy("report_type", "row").agg((F.max("in_file") - F.max("in_table")).alias("n")).filter("n > 0")
+    # Rows were joined by type and digest, so grouping by these too needs no further exchange.
+    lacking = found.groupBy("report_type", "digest", "row").agg((F.max("in_file") - F.max("in_table")).alias("n")).filter("n > 0")
     values = [F.col(f"row.{c}").cast("double").alias(c) if c in DOUBLES else F.col(f"row.{c}") for c in VALUES]
     return lacking.select("report_type", *values, F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("copy")).drop("copy")

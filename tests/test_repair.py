@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -131,3 +132,38 @@ def test_table_rows_are_sent_once_to_be_looked_up(spark):
         assert [(r.site, r.ctr, r.rpm, repr(r.cpm), r.revenue) for r in missing] == [("b", 0.1, 0.0, "nan", None)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_table_rows_are_looked_up_by_digest(spark, capsys):
+    table = made_up_loads(spark, ["a", None, "1:a", "-"])
+    files = table.withColumn("file_id", F.lit("f"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        repair.rows_found(files, table).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    sent = [re.sub(r"#\d+L?", "", x) for x in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)]
+    assert "report_type, digest, count" in sent
+    assert sum("row" in x or "_groupingexpression" in x for x in sent) == 2  # the files' rows, to be counted and to be joined
+
+    # The same texts in other columns, or text that looks like a null, make another row.
+    moved = table.withColumns({"size": F.col("site"), "site": F.lit(None).cast("string")})
+    assert {r.in_table for r in repair.rows_found(files.filter("site is not null"), moved).collect()} == {0}
+    assert {r.in_table for r in repair.rows_found(files, table.unionByName(table)).collect()} == {2}
+
+
+def test_history_is_taken_over_as_stored(spark, tmp_path):
+    """Nothing is sorted or sent; rows of later loads join it."""
+    days = ["2026-01-03", None, "2026-01-01", "2026-01-03", "2026-01-02"]
+    table = made_up_loads(spark, days).withColumn("date", F.col("site").cast("date")).coalesce(1)
+    store = ReportStore(spark, str(tmp_path))
+    for _ in range(2):
+        ingest_jobs.load_history(store, table, table.limit(0), table.limit(1))
+    assert [t.count() for t in store.report_tables()] == [5, 0, 1]
+    assert [r.site for r in store.report_tables()[0].collect()] == days
+    load = store.new_load()
+    store.write_facts(load, table.limit(2).withColumn("table_name", F.lit("media_report")))
+    assert [t.count() for t in store.report_tables()] == [5, 0, 1]
+    store.commit(load, "test")
+    assert [t.count() for t in store.report_tables()] == [7, 0, 1]
